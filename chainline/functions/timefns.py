@@ -49,7 +49,7 @@ def hours_to_expiry(expiry: Column, captured_at: Column) -> Column:
 
 def parse_expiry(key: Column) -> Column:
     """Date before the first colon of a ``YYYY-MM-DD:days`` key; null if not a date."""
-    return F.try_to_date(F.substring_index(key, ":", 1), F.lit("yyyy-M-d"))
+    return F.try_to_date(F.substring_index(key, ":", 1), "yyyy-M-d")
 
 
 def to_utc(text: Column) -> Column:

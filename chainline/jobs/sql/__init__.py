@@ -1,0 +1,17 @@
+"""DuckDB reference SQL for queries whose result SQL can state exactly.
+
+Each ``NAME.sql`` file computes the named job's result over the same tables,
+registered as views under their table names.  Tests compare each job with it.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text()
+    return dict(sorted(out.items()))

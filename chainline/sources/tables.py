@@ -83,24 +83,36 @@ def apply_retention(spark: SparkSession, quotes: DataFrame, out_table: str, as_o
     return stored, int(totals - kept_n)
 
 
-def upsert_features(stored: DataFrame, updates: DataFrame, out_table: str) -> DataFrame:
-    """Set ``normalizedData`` by quote_id; rows without an update keep their vector.
+def upsert_features(table: str, updates: DataFrame) -> DataFrame:
+    """Set ``normalizedData`` by quote_id in the stored table; others keep their vector.
 
-    Only date partitions that hold an updated id are rewritten: untouched
-    partitions are left as they are under dynamic partition overwrite.
+    Only date partitions holding an updated id are rewritten: the merged
+    partitions are staged in a new folder, then swapped in with dynamic
+    partition overwrite, which leaves every other partition untouched.  Update
+    ids that are not stored are ignored; no row is added or lost.
     """
-    spark = stored.sparkSession
-    upd = updates.select("quote_id", F.col("normalizedData").alias("_new")).dropDuplicates(["quote_id"])
-    rows = stored.withColumn("row_date", F.to_date("intervalTimestamp"))
-    touched_dates = rows.join(upd.select("quote_id"), "quote_id", "left_semi").select("row_date").distinct()
-    touched = rows.join(touched_dates, "row_date", "left_semi")
+    spark = updates.sparkSession
+    stored = spark.read.parquet(table)
+    upd = (updates.select("quote_id", F.col("normalizedData").alias("_new"))
+           .dropDuplicates(["quote_id"]))
+    touched_dates = (stored.join(upd.select("quote_id"), "quote_id", "left_semi")
+                     .select("row_date").distinct())
+    touched = stored.join(touched_dates, "row_date", "left_semi")
     merged = (touched.join(upd, "quote_id", "left")
               .withColumn("normalizedData", F.coalesce(F.col("_new"), F.col("normalizedData")))
               .drop("_new"))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    staged = f"{table}__upsert_{uuid.uuid4().hex[:8]}"
     (merged.repartition("row_date").sortWithinPartitions("row_date", *CONTRACT_KEY, *SERIES_ORDER)
-     .write.mode("overwrite").partitionBy("row_date").parquet(out_table))
-    return spark.read.parquet(out_table)
+     .write.mode("overwrite").partitionBy("row_date").parquet(staged))
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        (spark.read.parquet(staged).write.mode("overwrite")
+         .partitionBy("row_date").parquet(table))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    _delete_own(spark, staged)
+    return spark.read.parquet(table)
 
 
 # ---------------------------------------------------------------- moments
