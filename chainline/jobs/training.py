@@ -15,7 +15,7 @@ from chainline.operators import examples as ex
 from chainline.operators.ordering import global_positions
 from chainline.operators.quotes import max_captured_at
 from chainline.plans import training as plan
-from chainline.plans.retrain import backfill, labelling_run, weekday_runs
+from chainline.plans.retrain import labelling_run, weekday_runs
 from chainline.session import work_dir
 from chainline.sources import tables
 
@@ -156,13 +156,17 @@ def write_training_set(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def training_table(spark: SparkSession, root: str, hour: int = 21) -> DataFrame:
-    """The training table built by one labelling run per weekday of the data."""
+    """The training table of one labelling run per weekday of the data, stored.
+
+    All runs are labelled in one pass (see ``label_runs``) and written
+    partitioned by run date, then read back.
+    """
     q, led, m = _inputs(spark, root)
     span = q.agg(F.min("intervalTimestamp"), F.max("intervalTimestamp")).first()
     runs = weekday_runs(span[0], span[1], hour)
     store = work_dir(spark, "training")
     table, ledger_table = f"{store}/training_examples", f"{store}/labeled_anchors"
-    backfill(spark, q, led, m, runs, table, ledger_table)
+    tables.append_examples(plan.label_runs(q, led, m, runs), table, ledger_table)
     return tables.read_training_sets(spark, table)
 
 

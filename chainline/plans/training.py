@@ -117,6 +117,60 @@ def build_training_set(quotes: DataFrame, ledger: DataFrame | None, moments: Dat
         *([F.col("rn").cast("bigint").alias("slice_pos")] if keep_slice_pos else []))
 
 
+def label_runs(quotes: DataFrame, ledger: DataFrame | None, moments: DataFrame | None,
+               runs: list[dt.datetime], hours: float = LOOKBACK_HOURS,
+               steps: int = WINDOW_STEPS, horizon: int = LABEL_HORIZON) -> DataFrame:
+    """The examples of a whole sequence of labelling runs, in one pass.
+
+    Running ``build_training_set`` at each time in ``runs`` (ascending), with
+    each run's anchors added to the ledger before the next, gives exactly
+    these rows.  An anchor's window, labels and vector do not depend on the
+    run: only eligibility does.  It is eligible in run r when the row
+    ``steps - 1`` places back is inside r's lookback and its ``horizon``-th
+    later in-market row is at or before r's as_of.  The ledger then keeps it
+    out of later runs, so it belongs to the first eligible run: the earliest
+    run at or after its last future row, provided that run's lookback still
+    reaches back to the start of its window.  One windowed pass over the
+    history replaces one pass per run.
+    """
+    runs = sorted(runs)
+    if not runs:
+        raise ValueError("no labelling runs")
+    last = runs[-1]
+    rows = flag_labeled(known_tickers(quotes).where(F.col("intervalTimestamp") <= F.lit(last)),
+                        ledger)
+    history = known_tickers(quotes).where(F.col("captured_at") <= F.lit(last + _CAPTURE_SLACK))
+    rows = with_point_in_time_vectors(rows, history, moments)
+    rows = rows.withColumn("in_market", market_hours(F.col("intervalTimestamp")))
+    rows = with_feature_window(rows, steps)
+    rows = rows.withColumn("_first_ts", F.lag("intervalTimestamp", steps - 1).over(series()))
+    rows = with_forward_extrema(rows.where(F.col("in_market")), horizon)
+    rows = rows.withColumn("_last_ts", F.lead("intervalTimestamp", horizon).over(series()))
+    run_times = F.array(*[F.lit(r) for r in runs])
+    first_run = F.element_at(F.filter(run_times, lambda r: r >= F.col("_last_ts")), 1)
+    span = F.expr(f"INTERVAL {int(hours * 60)} MINUTES")
+    rows = rows.withColumn("_run", F.when(F.col("_last_ts").isNotNull(), first_run))
+    anchors = rows.where(
+        F.col("_run").isNotNull()
+        & F.col("_first_ts").isNotNull()
+        & (F.col("_first_ts") >= F.col("_run") - span)
+        & (F.col("n_future") == horizon)
+        & F.col("optionPrice").isNotNull()
+        & ~F.col("_labeled"))
+    anchors = anchors.where(all_steps_valid(F.col("vectors"))
+                            & (count_unmasked(F.col("masks")) >= 1))
+    profit, loss = excursion_labels(F.col("optionPrice"), F.col("hi"), F.col("lo"))
+    return anchors.select(
+        "quote_id", *CONTRACT_KEY, "intervalTimestamp",
+        ticker_code(F.col("underlyingSymbol")).alias("ticker_embedding"),
+        option_type_code(F.col("optionType")).alias("option_type_embedding"),
+        F.col("vectors").alias("time_series_data"),
+        F.col("masks").alias("masking_array"),
+        profit.alias("predicted_profit_percentage"),
+        loss.alias("predicted_loss_percentage"),
+        F.to_date("_run").alias("run_date"))
+
+
 def label_excursions(quotes: DataFrame, as_of: dt.datetime, hours: float = LOOKBACK_HOURS,
                      min_rows: int = WINDOW_STEPS, horizon: int = LABEL_HORIZON,
                      known_only: bool = True) -> DataFrame:

@@ -89,14 +89,18 @@ def ingest_batch(batch: DataFrame, batch_id: int, store: StreamStore, sessions:
         _overwrite_partition(partial, store.partials, "batch_id")
 
 
-def run_ingest_stream(spark: SparkSession, payload_source: str, payload_schema, sessions: DataFrame,
-                      store: StreamStore, base_moments: DataFrame | None = None,
-                      normalize: bool = False, max_files_per_trigger: int | None = None):
-    """Process every landed payload file available now, then stop (restartable)."""
-    reader = spark.readStream.schema(payload_schema)
+def run_ingest_stream(spark: SparkSession, landing_dir: str, file_glob: str, payload_schema,
+                      sessions: DataFrame, store: StreamStore,
+                      base_moments: DataFrame | None = None, normalize: bool = False,
+                      max_files_per_trigger: int | None = None):
+    """Process every landed payload file available now, then stop (restartable).
+
+    ``landing_dir`` is watched for Parquet files matching ``file_glob``.
+    """
+    reader = spark.readStream.schema(payload_schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    payloads = reader.parquet(payload_source)
+    payloads = reader.parquet(landing_dir)
     query = (payloads.writeStream
              .foreachBatch(lambda df, bid: ingest_batch(df, bid, store, sessions,
                                                         base_moments, normalize))
