@@ -36,7 +36,7 @@ def lookback(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
 
 def market_hours(spark: SparkSession, root: str) -> DataFrame:
     """Whether each quote's interval lies in the weekday trading clock."""
-    q = _quotes(spark, root).select("quote_id", "intervalTimestamp").dropDuplicates(["quote_id"])
+    q = _quotes(spark, root).select("quote_id", "intervalTimestamp").distinct()
     return q.select("quote_id", in_market_hours(F.col("intervalTimestamp")).alias("in_market"))
 
 

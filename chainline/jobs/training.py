@@ -46,7 +46,7 @@ def excursion_labels(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Percent moves from each anchor's price to its forward extremes."""
     q = read_table(spark, root, "option_quotes")
     ext = plan.forward_extrema(q, _as_of(q, as_of))
-    prices = q.select("quote_id", "optionPrice").dropDuplicates(["quote_id"])
+    prices = q.select("quote_id", "optionPrice").distinct()
     rows = ext.join(prices, "quote_id")
     profit, loss = excursion_exprs(F.col("optionPrice"), F.col("hi"), F.col("lo"))
     return rows.select("quote_id", profit.alias("profit_pct"), loss.alias("loss_pct"))

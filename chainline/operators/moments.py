@@ -16,9 +16,13 @@ from chainline.constants import (
     FEATURE_COUNT, STAT_FEATURES, VARIANCE_RESIDUE)
 from chainline.functions.features import model_feature_values, stat_feature_values
 from chainline.operators.quotes import drop_replays
-from chainline.session import broadcast_if_small
+from chainline.session import broadcast_if_small, cut_lineage
 
 GROUP = ["underlyingSymbol", "optionType"]
+# Quote columns the statistics features and the open-market test read.
+_STAT_INPUTS = ["optionPrice", "underlyingPrice", "strikePrice", "intrinsicValue",
+                "extrinsicValue", "volume", "impliedVolatility", "theta", "vega", "gamma",
+                "maskWhenTraining"]
 MOMENT_COLUMNS = ["count", "sum", "sum_sq"]
 # A point-in-time table this small is broadcast to the quotes; beyond it the
 # join to the quotes is a shuffle join.
@@ -105,8 +109,8 @@ def snapshot_moments(quotes: DataFrame) -> DataFrame:
     """
     vals = stat_feature_values()
     is_open = _open_group_rows(quotes)
-    rows = (quotes.repartition(*GROUP, "captured_at")
-            .dropDuplicates([*GROUP, "captured_at", "quote_id"]))
+    rows = drop_replays(quotes.select("quote_id", *GROUP, "captured_at", *_STAT_INPUTS),
+                        by=[*GROUP, "captured_at"])
     aggs = []
     for i, v in enumerate(vals):
         c, s, q = _wide_names(i)
@@ -173,7 +177,10 @@ def point_in_time_table(quotes: DataFrame, stored: DataFrame | None, since=None)
     totals have one row per (group, feature), a dimension table, so they are
     broadcast.
     """
-    snaps = snapshot_moments(quotes)
+    # The per-snapshot table feeds both the day totals and the in-day sums;
+    # it is small next to the quotes, so it is stored once instead of
+    # rescanning and re-aggregating the history for each consumer.
+    snaps = cut_lineage(snapshot_moments(quotes))
     run = running_moments(snaps, stored, since)
     return run.select(*GROUP, "captured_at", *stats_columns())
 
@@ -235,7 +242,7 @@ def attach_stats(quotes: DataFrame, moments: DataFrame) -> DataFrame:
     The statistics table has one row per (group, feature), so it is broadcast.
     """
     stats = feature_stats(moments)
-    ids = quotes.select("quote_id", *GROUP).dropDuplicates(["quote_id"])
+    ids = quotes.select("quote_id", *GROUP).distinct()
     return ids.join(F.broadcast(stats), GROUP).select("quote_id", "feature", "mean", "std")
 
 

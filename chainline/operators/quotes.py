@@ -12,12 +12,18 @@ from chainline.functions.features import ticker_code
 from chainline.operators.ordering import global_positions
 
 
-def drop_replays(quotes: DataFrame) -> DataFrame:
+def drop_replays(quotes: DataFrame, by: list[str] | None = None) -> DataFrame:
     """One row per quote_id.  Replays are exact copies, so any copy will do.
 
-    Two polls of one contract in one bucket carry different ids and both stay.
+    Equal ids mean equal rows, so a hash ``distinct`` keeps the same rows as a
+    dedup on the id, without the sort that a first-value aggregate over text
+    columns would need.  Rows are hash-partitioned on ``by`` first (default
+    quote_id; any key that an id determines works, such as the contract key),
+    and the distinct runs inside that partitioning, so a caller can choose the
+    partitioning its next step needs and save that exchange.  Two polls of one
+    contract in one bucket carry different ids and both stay.
     """
-    return quotes.dropDuplicates(["quote_id"])
+    return quotes.repartition(*(by or ["quote_id"])).distinct()
 
 
 def replay_counts(quotes: DataFrame) -> DataFrame:
@@ -121,14 +127,14 @@ def distinct_contracts(quotes: DataFrame, start) -> DataFrame:
 def contracts_with_history(quotes: DataFrame, as_of, min_rows: int = 40,
                            hours: float = LOOKBACK_HOURS) -> DataFrame:
     """Contracts with at least ``min_rows`` distinct quotes in the lookback."""
-    rows = drop_replays(lookback(quotes, as_of, hours))
+    rows = drop_replays(lookback(quotes, as_of, hours), by=CONTRACT_KEY)
     return (rows.groupBy(*CONTRACT_KEY).agg(F.count(F.lit(1)).alias("n_rows"))
             .where(F.col("n_rows") >= min_rows))
 
 
 def bucket_conflicts(quotes: DataFrame) -> DataFrame:
     """Contracts polled more than once within one 5-minute bucket."""
-    return (drop_replays(quotes)
+    return (drop_replays(quotes, by=CONTRACT_KEY)
             .groupBy(*CONTRACT_KEY, "intervalTimestamp")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.min("captured_at").alias("first_capture"),

@@ -182,7 +182,7 @@ def label_excursions(quotes: DataFrame, as_of: dt.datetime, hours: float = LOOKB
     rows = lookback(quotes, as_of, hours)
     if known_only:
         rows = known_tickers(rows)
-    rows = drop_replays(rows)
+    rows = drop_replays(rows, by=CONTRACT_KEY)
     whole = series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = rows.withColumn("_n", F.count(F.lit(1)).over(whole))
     rows = rows.where(market_hours(F.col("intervalTimestamp")))
@@ -196,6 +196,6 @@ def label_excursions(quotes: DataFrame, as_of: dt.datetime, hours: float = LOOKB
 def forward_extrema(quotes: DataFrame, as_of: dt.datetime, hours: float = LOOKBACK_HOURS,
                     horizon: int = LABEL_HORIZON) -> DataFrame:
     """hi and lo over the next ``horizon`` in-market quotes of each slice row."""
-    rows = drop_replays(training_slice(quotes, as_of, hours))
+    rows = drop_replays(training_slice(quotes, as_of, hours), by=CONTRACT_KEY)
     rows = with_forward_extrema(rows.where(market_hours(F.col("intervalTimestamp"))), horizon)
     return rows.where(F.col("n_future") == horizon).select("quote_id", "hi", "lo")

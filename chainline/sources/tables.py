@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainline.constants import CONTRACT_KEY, RETENTION_DAYS, SERIES_ORDER
+from chainline.operators.quotes import drop_replays
 from chainline.schemas import MOMENTS
 
 
@@ -36,6 +37,17 @@ def _delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def laid_out(rows: DataFrame, date_col: str, order: list[str]) -> DataFrame:
+    """Range-partition on (date, order...) and sort within partitions before a write.
+
+    Each task then holds a contiguous, sorted slice of one or a few dates, so
+    a busy date is spread over many tasks and files instead of landing in one,
+    and every file's row groups are ordered by contract and time.
+    """
+    return (rows.repartitionByRange(date_col, *order)
+            .sortWithinPartitions(date_col, *order))
+
+
 def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     if _exists(spark, path):
         return spark.read.parquet(path)
@@ -52,13 +64,12 @@ def append_quotes(batch: DataFrame, table: str) -> DataFrame:
     (UTC date of intervalTimestamp) and sorted by contract and time.
     """
     spark = batch.sparkSession
-    rows = (batch.dropDuplicates(["quote_id"])
+    rows = (drop_replays(batch)
             .withColumn("row_date", F.to_date("intervalTimestamp")))
     if _exists(spark, table):
         stored = spark.read.parquet(table).select("quote_id")
         rows = rows.join(stored, "quote_id", "left_anti")
-    (rows.repartition("row_date")
-     .sortWithinPartitions("row_date", *CONTRACT_KEY, *SERIES_ORDER)
+    (laid_out(rows, "row_date", [*CONTRACT_KEY, *SERIES_ORDER])
      .write.mode("append").partitionBy("row_date").parquet(table))
     return spark.read.parquet(table)
 
@@ -73,9 +84,8 @@ def apply_retention(spark: SparkSession, quotes: DataFrame, out_table: str, as_o
     """
     cutoff = as_of - dt.timedelta(days=keep_days)
     kept = quotes.where(F.col("intervalTimestamp") >= F.lit(cutoff))
-    (kept.withColumn("row_date", F.to_date("intervalTimestamp"))
-     .repartition("row_date")
-     .sortWithinPartitions("row_date", *CONTRACT_KEY, *SERIES_ORDER)
+    (laid_out(kept.withColumn("row_date", F.to_date("intervalTimestamp")), "row_date",
+              [*CONTRACT_KEY, *SERIES_ORDER])
      .write.mode("overwrite").partitionBy("row_date").parquet(out_table))
     stored = spark.read.parquet(out_table)
     totals = quotes.agg(F.count(F.lit(1))).first()[0]
@@ -102,7 +112,7 @@ def upsert_features(table: str, updates: DataFrame) -> DataFrame:
               .withColumn("normalizedData", F.coalesce(F.col("_new"), F.col("normalizedData")))
               .drop("_new"))
     staged = f"{table}__upsert_{uuid.uuid4().hex[:8]}"
-    (merged.repartition("row_date").sortWithinPartitions("row_date", *CONTRACT_KEY, *SERIES_ORDER)
+    (laid_out(merged, "row_date", [*CONTRACT_KEY, *SERIES_ORDER])
      .write.mode("overwrite").partitionBy("row_date").parquet(staged))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -147,7 +157,7 @@ def append_examples(examples: DataFrame, table: str, ledger_table: str) -> DataF
     fresh = spark.read.parquet(staged)
     counts = fresh.groupBy("run_date").agg(F.count(F.lit(1)).alias("examples")).collect()
     if counts:
-        (fresh.repartition("run_date").sortWithinPartitions("run_date", *CONTRACT_KEY, "intervalTimestamp")
+        (laid_out(fresh, "run_date", [*CONTRACT_KEY, "intervalTimestamp", "quote_id"])
          .write.mode("append").partitionBy("run_date").parquet(table))
         (fresh.select("quote_id", F.current_timestamp().alias("labeled_at"), "run_date")
          .write.mode("append").parquet(ledger_table))
