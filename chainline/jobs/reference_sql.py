@@ -252,14 +252,6 @@ SELECT DISTINCT underlyingSymbol, optionType,
        coalesce(list_position(['CALL', 'PUT'], optionType), 0)::BIGINT AS type_code
 FROM option_quotes"""
 
-EMBED_CATEGORIES = f"""WITH {_DISTINCT},
-codes AS (
-  SELECT quote_id,
-         coalesce(list_position({_TICKERS}, underlyingSymbol), 0)::DOUBLE AS c,
-         coalesce(list_position(['CALL', 'PUT'], optionType), 0)::DOUBLE AS t
-  FROM dq)
-SELECT quote_id, [c, c / 2, c / 4, -c, t, -t] AS embedding FROM codes"""
-
 STAT_FEATURES = f"""WITH {_DISTINCT}
 SELECT quote_id, {_STAT_LIST} AS "values"
 FROM (SELECT *, {_STAT_INPUT} FROM dq)"""
@@ -592,7 +584,6 @@ def reference_sql() -> dict[str, str]:
         "quotes_by_ids": QUOTES_BY_IDS,
         "mark_labeled": MARK_LABELED,
         "encode_categories": ENCODE_CATEGORIES,
-        "embed_categories": EMBED_CATEGORIES,
         "stat_features": STAT_FEATURES,
         "model_features": MODEL_FEATURES,
         "feature_moments": FEATURE_MOMENTS,
