@@ -127,14 +127,16 @@ def distinct_contracts(quotes: DataFrame, start) -> DataFrame:
 def contracts_with_history(quotes: DataFrame, as_of, min_rows: int = 40,
                            hours: float = LOOKBACK_HOURS) -> DataFrame:
     """Contracts with at least ``min_rows`` distinct quotes in the lookback."""
-    rows = drop_replays(lookback(quotes, as_of, hours), by=CONTRACT_KEY)
+    rows = drop_replays(lookback(quotes, as_of, hours).select("quote_id", *CONTRACT_KEY),
+                        by=CONTRACT_KEY)
     return (rows.groupBy(*CONTRACT_KEY).agg(F.count(F.lit(1)).alias("n_rows"))
             .where(F.col("n_rows") >= min_rows))
 
 
 def bucket_conflicts(quotes: DataFrame) -> DataFrame:
     """Contracts polled more than once within one 5-minute bucket."""
-    return (drop_replays(quotes, by=CONTRACT_KEY)
+    rows = quotes.select("quote_id", *CONTRACT_KEY, "intervalTimestamp", "captured_at")
+    return (drop_replays(rows, by=CONTRACT_KEY)
             .groupBy(*CONTRACT_KEY, "intervalTimestamp")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.min("captured_at").alias("first_capture"),

@@ -22,6 +22,20 @@ def series() -> Window:
     return Window.partitionBy(*CONTRACT_KEY).orderBy(*SERIES_ORDER)
 
 
+def without_replays(rows: DataFrame) -> DataFrame:
+    """Drop exact replays inside the series window.
+
+    Copies of one quote share its whole sort key, so they are adjacent in the
+    series order; keeping a row only when the previous row has another id
+    removes them.  The check runs in the contract partitioning and order that
+    the feature and label windows use, so dedup and both windows share one
+    exchange and one sort.
+    """
+    rows = rows.withColumn("_prev_id", F.lag("quote_id").over(series()))
+    return (rows.where(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("quote_id")))
+            .drop("_prev_id"))
+
+
 def with_feature_window(rows: DataFrame, steps: int = WINDOW_STEPS) -> DataFrame:
     """Add ``rn`` (1-based), ``vectors`` and ``masks`` of the row and the steps-1 before it.
 

@@ -4,13 +4,13 @@ For each contract and in-market anchor, the example is the anchor's vector and
 the 39 vectors before it (any hours), labelled with the best and worst percent
 move over the next 39 in-market quotes.
 
-Plan shape: the lookback slice is deduplicated on quote_id, and the ledger
-flag is joined in the same partitioning.  The point-in-time statistics are
-joined (broadcast when a count proves them small).  Then one exchange and one
-sort on the contract key serve both windows: the backward feature window over
-all rows, and, after an in-market filter that keeps the sort order, the
-forward extremes.  Every anchor filter comes after both windows, so none of
-them shifts a frame.
+Plan shape: the lookback slice is narrowed to the columns a run reads, and
+the ledger flag and the point-in-time statistics are joined to it (each
+broadcast when a count proves it small).  Then one exchange and one sort on
+the contract key serve everything per contract: replay removal, the backward
+feature window over all rows, and, after an in-market filter that keeps the
+sort order, the forward extremes.  Every anchor filter comes after both
+windows, so none of them shifts a frame.
 """
 
 from __future__ import annotations
@@ -20,14 +20,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainline.constants import CONTRACT_KEY, LABEL_HORIZON, LOOKBACK_HOURS, WINDOW_STEPS
+from chainline.constants import (
+    CONTRACT_KEY, LABEL_HORIZON, LOOKBACK_HOURS, SERIES_ORDER, WINDOW_STEPS)
 from chainline.functions.features import option_type_code, ticker_code
 from chainline.functions.labels import (
     all_steps_valid, count_unmasked, excursion_labels)
 from chainline.functions.timefns import market_hours
 from chainline.operators.moments import with_point_in_time_vectors
-from chainline.operators.quotes import drop_replays, known_tickers, lookback
-from chainline.operators.windows import series, with_feature_window, with_forward_extrema
+from chainline.operators.quotes import known_tickers, lookback
+from chainline.operators.windows import (
+    series, with_feature_window, with_forward_extrema, without_replays)
+from chainline.session import broadcast_if_small
 
 EXAMPLE_COLUMNS = [
     "quote_id", *CONTRACT_KEY, "intervalTimestamp", "ticker_embedding",
@@ -37,24 +40,36 @@ EXAMPLE_COLUMNS = [
 # Snapshots whose capture precedes the slice start by this much still matter:
 # a capture snaps to an interval at most a few minutes later.
 _CAPTURE_SLACK = dt.timedelta(hours=1)
+# The quote columns a labelling run reads: key, order, mask, price and the
+# inputs of the model features.  Narrowing before the dedup keeps wide text
+# columns out of the shuffle.
+SLICE_COLUMNS = [
+    "quote_id", *CONTRACT_KEY, "intervalTimestamp", "captured_at", "maskWhenTraining",
+    "optionPrice", "underlyingPrice", "intrinsicValue", "extrinsicValue", "volume",
+    "impliedVolatility", "theta", "vega", "gamma", "hoursToExpiration",
+]
+# A ledger with at most this many distinct ids is broadcast to the slice;
+# beyond it the flag is a shuffle join on quote_id.
+LEDGER_BROADCAST_ROWS = 5_000_000
 
 
 def training_slice(quotes: DataFrame, as_of: dt.datetime,
                    hours: float = LOOKBACK_HOURS) -> DataFrame:
-    """Known-ticker quotes in the lookback, with replays still present."""
-    return known_tickers(lookback(quotes, as_of, hours))
+    """Known-ticker quotes in the lookback (the columns a run reads), replays still present."""
+    return known_tickers(lookback(quotes, as_of, hours)).select(*SLICE_COLUMNS)
 
 
 def flag_labeled(rows: DataFrame, ledger: DataFrame | None) -> DataFrame:
-    """Deduplicate on quote_id and flag ids found in the ledger (exact match).
+    """Flag ids found in the ledger (exact match); replays are flagged alike.
 
-    The dedup and the ledger's distinct ids are both hash-partitioned on
-    quote_id, so the left join adds no exchange on the quotes side.
+    When a count proves the ledger's distinct ids small they are broadcast,
+    so the slice is not exchanged for the flag; a larger ledger is a shuffle
+    join on quote_id.  Replays are removed later, inside the windows.
     """
-    rows = drop_replays(rows)
     if ledger is None:
         return rows.withColumn("_labeled", F.lit(False))
     ids = ledger.select("quote_id").distinct().withColumn("_hit", F.lit(True))
+    ids, _ = broadcast_if_small(ids, LEDGER_BROADCAST_ROWS)
     return (rows.join(ids, "quote_id", "left")
             .withColumn("_labeled", F.coalesce("_hit", F.lit(False))).drop("_hit"))
 
@@ -72,7 +87,7 @@ def windowed_slice(quotes: DataFrame, moments: DataFrame | None, as_of: dt.datet
                    hours: float = LOOKBACK_HOURS, ledger: DataFrame | None = None,
                    steps: int = WINDOW_STEPS) -> DataFrame:
     """Every slice row with its backward window (``rn``, ``vectors``, ``masks``)."""
-    rows = vectorized_slice(quotes, moments, as_of, hours, ledger)
+    rows = without_replays(vectorized_slice(quotes, moments, as_of, hours, ledger))
     rows = rows.withColumn("in_market", market_hours(F.col("intervalTimestamp")))
     return with_feature_window(rows, steps)
 
@@ -137,10 +152,10 @@ def label_runs(quotes: DataFrame, ledger: DataFrame | None, moments: DataFrame |
     if not runs:
         raise ValueError("no labelling runs")
     last = runs[-1]
-    rows = flag_labeled(known_tickers(quotes).where(F.col("intervalTimestamp") <= F.lit(last)),
-                        ledger)
+    rows = flag_labeled(known_tickers(quotes).where(F.col("intervalTimestamp") <= F.lit(last))
+                        .select(*SLICE_COLUMNS), ledger)
     history = known_tickers(quotes).where(F.col("captured_at") <= F.lit(last + _CAPTURE_SLACK))
-    rows = with_point_in_time_vectors(rows, history, moments)
+    rows = without_replays(with_point_in_time_vectors(rows, history, moments))
     rows = rows.withColumn("in_market", market_hours(F.col("intervalTimestamp")))
     rows = with_feature_window(rows, steps)
     rows = rows.withColumn("_first_ts", F.lag("intervalTimestamp", steps - 1).over(series()))
@@ -182,7 +197,8 @@ def label_excursions(quotes: DataFrame, as_of: dt.datetime, hours: float = LOOKB
     rows = lookback(quotes, as_of, hours)
     if known_only:
         rows = known_tickers(rows)
-    rows = drop_replays(rows, by=CONTRACT_KEY)
+    rows = without_replays(rows.select("quote_id", *CONTRACT_KEY, "intervalTimestamp",
+                                       "captured_at", "optionPrice"))
     whole = series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = rows.withColumn("_n", F.count(F.lit(1)).over(whole))
     rows = rows.where(market_hours(F.col("intervalTimestamp")))
@@ -196,6 +212,7 @@ def label_excursions(quotes: DataFrame, as_of: dt.datetime, hours: float = LOOKB
 def forward_extrema(quotes: DataFrame, as_of: dt.datetime, hours: float = LOOKBACK_HOURS,
                     horizon: int = LABEL_HORIZON) -> DataFrame:
     """hi and lo over the next ``horizon`` in-market quotes of each slice row."""
-    rows = drop_replays(training_slice(quotes, as_of, hours), by=CONTRACT_KEY)
+    rows = without_replays(training_slice(quotes, as_of, hours)
+                           .select("quote_id", *CONTRACT_KEY, *SERIES_ORDER[:2], "optionPrice"))
     rows = with_forward_extrema(rows.where(market_hours(F.col("intervalTimestamp"))), horizon)
     return rows.where(F.col("n_future") == horizon).select("quote_id", "hi", "lo")
