@@ -34,7 +34,12 @@ def _overwrite_partition(df: DataFrame, path: str, *parts: str) -> None:
 
 
 class StreamStore:
-    """Folders of one streaming pipeline: quotes, moment partials, quarantine, checkpoint."""
+    """Folders of one streaming pipeline: quotes, moment partials, quarantine, checkpoint.
+
+    Quotes are partitioned by (row_date, batch_id): a replayed batch rewrites
+    only its own partitions, and the duplicate check reads only the dates a
+    batch touches.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -65,24 +70,41 @@ class StreamStore:
 
 def ingest_batch(batch: DataFrame, batch_id: int, store: StreamStore, sessions: DataFrame,
                  base_moments: DataFrame | None, normalize: bool) -> None:
-    """Validate, flatten, mask and append one micro-batch; optionally stamp vectors."""
+    """Validate, flatten, mask and append one micro-batch; optionally stamp vectors.
+
+    The batch is read several times (quarantine, dates, quotes, moments), so
+    it is persisted for the duration instead of re-reading its files.
+    """
+    batch = batch.persist()
+    try:
+        _ingest_persisted(batch, batch_id, store, sessions, base_moments, normalize)
+    finally:
+        batch.unpersist()
+
+
+def _ingest_persisted(batch: DataFrame, batch_id: int, store: StreamStore, sessions: DataFrame,
+                      base_moments: DataFrame | None, normalize: bool) -> None:
     spark = batch.sparkSession
     checked = checked_chains(batch)
     _overwrite_partition(quarantine(checked).withColumn("batch_id", F.lit(batch_id)),
                          store.quarantine, "batch_id")
-    rows = quotes_from_payloads(batch, sessions)
+    rows = quotes_from_payloads(batch, sessions).withColumn("row_date", F.to_date("intervalTimestamp"))
     earlier = store.stored_quotes(spark, before_batch=batch_id)
     if earlier is not None:
-        rows = rows.join(earlier.select("quote_id"), "quote_id", "left_anti")
+        # A quote id fixes its capture time, so a copy stored by an earlier
+        # batch sits under the same row_date: only those partitions are read.
+        # A micro-batch spans a handful of dates, so the list is small.
+        dates = [r[0] for r in rows.select("row_date").distinct().collect()]
+        earlier = earlier.where(F.col("row_date").isin(dates)).select("quote_id")
+        rows = rows.join(earlier, "quote_id", "left_anti")
     if normalize:
         moments = store.moments(spark, base_moments, before_batch=batch_id)
         # Earlier batches enter through the stored moments; the batch's own
         # open rows are added snapshot by snapshot.
         rows = with_point_in_time_vectors(rows, rows, moments)
         rows = rows.withColumn("hasBeenLabeled", F.lit(False))
-    rows = rows.withColumn("row_date", F.to_date("intervalTimestamp")) \
-               .withColumn("batch_id", F.lit(batch_id))
-    _overwrite_partition(rows, store.quotes, "batch_id")
+    rows = rows.withColumn("batch_id", F.lit(batch_id))
+    _overwrite_partition(rows, store.quotes, "row_date", "batch_id")
     if normalize:
         fresh = spark.read.parquet(store.quotes).where(F.col("batch_id") == batch_id)
         partial = feature_moments(fresh).withColumn("batch_id", F.lit(batch_id))
