@@ -53,10 +53,35 @@ SLICE_COLUMNS = [
 LEDGER_BROADCAST_ROWS = 5_000_000
 
 
+def stores_vectors(quotes: DataFrame) -> bool:
+    """Whether the quotes carry the vectors stamped at ingest.
+
+    Ingest (batch or stream) stamps each quote with the vector its capture
+    allowed and never changes it, so such a table needs no recomputation from
+    the history; a table without the column gets point-in-time vectors here.
+    """
+    return "normalizedData" in quotes.columns
+
+
 def training_slice(quotes: DataFrame, as_of: dt.datetime,
                    hours: float = LOOKBACK_HOURS) -> DataFrame:
     """Known-ticker quotes in the lookback (the columns a run reads), replays still present."""
-    return known_tickers(lookback(quotes, as_of, hours)).select(*SLICE_COLUMNS)
+    extra = ["normalizedData"] if stores_vectors(quotes) else []
+    return known_tickers(lookback(quotes, as_of, hours)).select(*SLICE_COLUMNS, *extra)
+
+
+def with_vectors(rows: DataFrame, quotes: DataFrame, moments: DataFrame | None,
+                 until: dt.datetime, since: dt.datetime | None = None) -> DataFrame:
+    """``rows`` with ``normalizedData``: as stored, or from point-in-time statistics.
+
+    The statistics come from every known-ticker quote captured up to ``until``
+    (plus the stored moments); only rows captured from ``since`` are stamped.
+    """
+    if stores_vectors(rows):
+        return rows
+    history = known_tickers(quotes).where(F.col("captured_at") <= F.lit(until + _CAPTURE_SLACK))
+    return with_point_in_time_vectors(rows, history, moments,
+                                      since=None if since is None else since - _CAPTURE_SLACK)
 
 
 def flag_labeled(rows: DataFrame, ledger: DataFrame | None) -> DataFrame:
@@ -79,8 +104,7 @@ def vectorized_slice(quotes: DataFrame, moments: DataFrame | None, as_of: dt.dat
     """The replay-free slice with ``normalizedData`` and the ledger flag."""
     start = as_of - dt.timedelta(hours=hours)
     rows = flag_labeled(training_slice(quotes, as_of, hours), ledger)
-    history = known_tickers(quotes).where(F.col("captured_at") <= F.lit(as_of + _CAPTURE_SLACK))
-    return with_point_in_time_vectors(rows, history, moments, since=start - _CAPTURE_SLACK)
+    return with_vectors(rows, quotes, moments, as_of, since=start)
 
 
 def windowed_slice(quotes: DataFrame, moments: DataFrame | None, as_of: dt.datetime,
@@ -152,10 +176,10 @@ def label_runs(quotes: DataFrame, ledger: DataFrame | None, moments: DataFrame |
     if not runs:
         raise ValueError("no labelling runs")
     last = runs[-1]
+    extra = ["normalizedData"] if stores_vectors(quotes) else []
     rows = flag_labeled(known_tickers(quotes).where(F.col("intervalTimestamp") <= F.lit(last))
-                        .select(*SLICE_COLUMNS), ledger)
-    history = known_tickers(quotes).where(F.col("captured_at") <= F.lit(last + _CAPTURE_SLACK))
-    rows = without_replays(with_point_in_time_vectors(rows, history, moments))
+                        .select(*SLICE_COLUMNS, *extra), ledger)
+    rows = without_replays(with_vectors(rows, quotes, moments, last))
     rows = rows.withColumn("in_market", market_hours(F.col("intervalTimestamp")))
     rows = with_feature_window(rows, steps)
     rows = rows.withColumn("_first_ts", F.lag("intervalTimestamp", steps - 1).over(series()))

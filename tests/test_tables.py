@@ -78,3 +78,30 @@ def test_one_pass_labelling_equals_sequential_runs(spark, small_root):
     one = {(r["quote_id"], r["run_date"]) for r in
            label_runs(quotes, ledger, moments, runs).select("quote_id", "run_date").collect()}
     assert seq and seq == one
+
+
+def test_stored_vectors_label_like_recomputed_ones(spark, small_root):
+    from chainline.operators.moments import with_point_in_time_vectors
+    from chainline.plans.training import build_training_set
+
+    quotes = _read(spark, small_root, "option_quotes")
+    ledger = _read(spark, small_root, "labeled_anchors")
+    moments = _read(spark, small_root, "moment_totals")
+    as_of = max_captured_at(quotes)
+    stamped = with_point_in_time_vectors(quotes, quotes, moments)
+    store = work_dir(spark, "test-stamped") + "/option_quotes"
+    stamped.write.parquet(store)
+    from_store = build_training_set(spark.read.parquet(store), ledger, moments, as_of)
+    recomputed = build_training_set(quotes, ledger, moments, as_of)
+    cols = ["quote_id", "time_series_data", "predicted_profit_percentage"]
+    got = {r[0]: r for r in from_store.select(*cols).collect()}
+    want = {r[0]: r for r in recomputed.select(*cols).collect()}
+    assert got.keys() == want.keys() and len(got) > 0
+    # Sums in another order differ in the last bits, and sum_sq / n - mean^2
+    # magnifies that for low-spread features, so vectors agree to 1e-5.
+    worst = 0.0
+    for qid, r in want.items():
+        assert got[qid][2] == r[2]
+        for a, b in zip(got[qid][1], r[1]):
+            worst = max([worst] + [abs(x - y) / max(1.0, abs(y)) for x, y in zip(a, b)])
+    assert worst <= 1e-5, worst
