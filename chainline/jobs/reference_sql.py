@@ -571,6 +571,144 @@ SELECT fetch_id, pos::INT AS pos, bound, TRY_CAST(trim(txt) AS TIMESTAMPTZ) AS t
 FROM bounds WHERE txt IS NOT NULL"""
 
 
+# ----------------------------------------------------------- chain payloads
+
+def _leaf_checks(obj: str, fields: dict[str, list[str]]) -> tuple[str, str]:
+    """SQL (all present, all castable) over the declared leaves of JSON ``obj``."""
+    def txt(name: str) -> str:
+        return f"json_extract_string({obj}, '$.\"{name}\"')"
+
+    present, castable = [], []
+    for kind, names in fields.items():
+        for name in names:
+            present.append(f"{txt(name)} IS NOT NULL")
+            if kind == "double":
+                castable.append(f"({txt(name)} IS NULL OR TRY_CAST({txt(name)} AS DOUBLE) IS NOT NULL)")
+            elif kind == "bigint":
+                d = f"TRY_CAST({txt(name)} AS DOUBLE)"
+                castable.append(f"({txt(name)} IS NULL OR TRY_CAST({txt(name)} AS BIGINT) IS NOT NULL "
+                                f"OR coalesce({d} = floor({d}) AND NOT isnan({d}), false))")
+            elif kind == "boolean":
+                castable.append(f"({txt(name)} IS NULL OR TRY_CAST({txt(name)} AS BOOLEAN) IS NOT NULL)")
+    return " AND ".join(present), " AND ".join(castable) if castable else "true"
+
+
+def _chain_sql() -> str:
+    from chainline.schemas import CHAIN_FIELDS, DELIVERABLE_FIELDS, OPTION_FIELDS, UNDERLYING_FIELDS
+
+    c_present, c_cast = _leaf_checks("pbody", CHAIN_FIELDS)
+    u_present, u_cast = _leaf_checks("json_extract(pbody, '$.underlying')", UNDERLYING_FIELDS)
+    o_present, o_cast = _leaf_checks("opt", OPTION_FIELDS)
+    d_present, d_cast = _leaf_checks("d", DELIVERABLE_FIELDS)
+    maps = "'\"MAP(VARCHAR, MAP(VARCHAR, JSON[]))\"'"
+    return f"""
+p AS (
+  SELECT payload_id, symbol, captured_at, parsed,
+         CASE WHEN parsed THEN body END AS pbody
+  FROM (SELECT *, coalesce(json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END)
+                           = 'OBJECT', false) AS parsed
+        FROM chain_payloads)),
+sides AS (
+  SELECT payload_id, captured_at, 'CALL' AS side,
+         json_transform(json_extract(pbody, '$.callExpDateMap'), {maps}) AS m FROM p WHERE parsed
+  UNION ALL
+  SELECT payload_id, captured_at, 'PUT',
+         json_transform(json_extract(pbody, '$.putExpDateMap'), {maps}) FROM p WHERE parsed),
+expiries AS (
+  SELECT payload_id, captured_at, side, unnest(map_entries(m)) AS e FROM sides),
+strikes AS (
+  SELECT payload_id, captured_at, side, e.key AS expiry_key, unnest(map_entries(e.value)) AS s
+  FROM expiries),
+opts AS (
+  SELECT payload_id, captured_at, side, expiry_key, s.key AS strike_key,
+         unnest(coalesce(s.value, [NULL::JSON])) AS opt
+  FROM strikes),
+opt_checks AS (
+  SELECT payload_id,
+         bool_and(coalesce(opt IS NOT NULL AND {o_present}
+                           AND json_extract(opt, '$.optionDeliverablesList') IS NOT NULL
+                           AND json_type(json_extract(opt, '$.optionDeliverablesList')) <> 'NULL'
+                           AND coalesce(list_bool_and(list_transform(
+                                 json_extract(opt, '$.optionDeliverablesList[*]'),
+                                 lambda d: {d_present})), true), false)) AS opts_present,
+         bool_and(coalesce({o_cast}
+                           AND coalesce(list_bool_and(list_transform(
+                                 json_extract(opt, '$.optionDeliverablesList[*]'),
+                                 lambda d: {d_cast})), true), false)) AS opts_cast
+  FROM opts GROUP BY payload_id),
+checked AS (
+  SELECT p.payload_id, p.symbol, p.captured_at, p.parsed,
+         CASE WHEN NOT p.parsed THEN 'unparsed'
+              WHEN NOT coalesce({c_present}
+                                AND json_type(json_extract(pbody, '$.underlying')) = 'OBJECT'
+                                AND {u_present}
+                                AND json_type(json_extract(pbody, '$.callExpDateMap')) = 'OBJECT'
+                                AND json_type(json_extract(pbody, '$.putExpDateMap')) = 'OBJECT'
+                                AND coalesce(o.opts_present, true), false) THEN 'missing_field'
+              WHEN NOT coalesce({c_cast} AND {u_cast} AND coalesce(o.opts_cast, true), false)
+                   THEN 'bad_type'
+         END AS reason
+  FROM p LEFT JOIN opt_checks o USING (payload_id)),
+flat AS (
+  SELECT o.payload_id, o.captured_at, o.side, o.expiry_key, o.strike_key,
+         TRY_CAST(try_strptime(split_part(o.expiry_key, ':', 1), '%Y-%m-%d') AS DATE)
+           AS expirationDate,
+         json_extract_string(o.opt, '$.symbol') AS option_symbol
+  FROM opts o JOIN checked c USING (payload_id)
+  WHERE c.reason IS NULL)"""
+
+
+_CHAINS = _chain_sql()
+
+VALIDATE_CHAINS = f"""WITH {_CHAINS}
+SELECT payload_id, reason IS NULL AS valid, reason FROM checked"""
+
+QUARANTINE_SUMMARY = f"""WITH {_CHAINS}
+SELECT symbol, reason, count(*) AS n FROM checked WHERE reason IS NOT NULL GROUP BY symbol, reason"""
+
+FLATTEN_CHAIN = f"""WITH {_CHAINS}
+SELECT payload_id, side, expiry_key, strike_key, expirationDate, option_symbol
+FROM flat WHERE expirationDate IS NOT NULL"""
+
+UNION_SIDES = f"""WITH {_CHAINS}
+SELECT payload_id, side, count(*) AS n FROM flat WHERE expirationDate IS NOT NULL
+GROUP BY payload_id, side"""
+
+HOURS_TO_EXPIRY = f"""WITH {_CHAINS}
+SELECT DISTINCT payload_id, expiry_key,
+       round_even((epoch(timezone('America/Chicago', expirationDate + TIME '15:00:00'))
+                   - epoch(captured_at)) / 3600.0, 0)::BIGINT AS hours
+FROM flat WHERE expirationDate IS NOT NULL"""
+
+PARSE_EXPIRY = f"""WITH {_CHAINS}
+SELECT DISTINCT e.key AS expiry_key,
+       TRY_CAST(try_strptime(split_part(e.key, ':', 1), '%Y-%m-%d') AS DATE) AS expirationDate
+FROM expiries"""
+
+READ_CHAINS = f"""WITH {_CHAINS},
+counts AS (
+  SELECT payload_id, count(opt) AS n FROM (
+    SELECT payload_id, unnest(s.value) AS opt FROM strikes)
+  GROUP BY payload_id)
+SELECT p.payload_id, p.captured_at, p.parsed,
+       json_extract_string(pbody, '$.symbol') AS symbol_in_body,
+       TRY_CAST(json_extract_string(pbody, '$.underlyingPrice') AS DOUBLE) AS underlying_price,
+       len(json_keys(json_extract(pbody, '$.callExpDateMap')))::INT AS n_call_expiries,
+       len(json_keys(json_extract(pbody, '$.putExpDateMap')))::INT AS n_put_expiries,
+       CASE WHEN p.parsed THEN coalesce(c.n, 0) END::INT AS n_options
+FROM p LEFT JOIN counts c USING (payload_id)"""
+
+_CHAIN_STATEMENTS = {
+    "validate_chains": VALIDATE_CHAINS,
+    "quarantine_summary": QUARANTINE_SUMMARY,
+    "flatten_chain": FLATTEN_CHAIN,
+    "union_sides": UNION_SIDES,
+    "hours_to_expiry": HOURS_TO_EXPIRY,
+    "parse_expiry": PARSE_EXPIRY,
+    "read_chains": READ_CHAINS,
+}
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job with an exact statement."""
     return {
@@ -625,4 +763,5 @@ def reference_sql() -> dict[str, str]:
         "read_sessions": READ_SESSIONS,
         "session_open": SESSION_OPEN,
         "to_utc": TO_UTC,
+        **_CHAIN_STATEMENTS,
     }

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -21,12 +22,14 @@ TABLES = (
 
 
 def duckdb_connection(root: str):
-    """An in-memory DuckDB with every stored table of ``root`` as a view."""
+    """An in-memory DuckDB with every stored table of ``root`` as a view (those that exist)."""
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+        path = f"{root}/{name}.parquet"
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
