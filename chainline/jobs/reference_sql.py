@@ -653,7 +653,7 @@ flat AS (
   SELECT o.payload_id, o.captured_at, o.side, o.expiry_key, o.strike_key,
          TRY_CAST(try_strptime(split_part(o.expiry_key, ':', 1), '%Y-%m-%d') AS DATE)
            AS expirationDate,
-         json_extract_string(o.opt, '$.symbol') AS option_symbol
+         json_extract_string(o.opt, '$.symbol') AS option_symbol, o.opt
   FROM opts o JOIN checked c USING (payload_id)
   WHERE c.reason IS NULL)"""
 
@@ -698,6 +698,77 @@ SELECT p.payload_id, p.captured_at, p.parsed,
        CASE WHEN p.parsed THEN coalesce(c.n, 0) END::INT AS n_options
 FROM p LEFT JOIN counts c USING (payload_id)"""
 
+def _to_long(text: str) -> str:
+    """Integer text, or numeric text that is integral ("3.0" reads as 3)."""
+    d = f"TRY_CAST({text} AS DOUBLE)"
+    return (f"coalesce(TRY_CAST({text} AS BIGINT), "
+            f"CASE WHEN {d} = floor({d}) AND NOT isnan({d}) THEN {d}::BIGINT END)")
+
+
+# Stored quote rows of the valid payloads: one per quote id, the id a hash of
+# (contract, capture time), masked unless the latest session fetch at or
+# before the capture said open.
+_PROJECTED = f"""WITH {_CHAINS},
+{_SESSIONS},
+opens AS (
+  SELECT fetched_at,
+         CASE WHEN bounds_present
+              THEN coalesce(start_ts <= fetched_at AND fetched_at < end_ts, false)
+              ELSE coalesce(is_open_flag, false) END AS open
+  FROM sess),
+rows AS (
+  SELECT f.captured_at,
+         json_extract_string(p.pbody, '$.symbol') AS underlyingSymbol,
+         f.expirationDate,
+         TRY_CAST(json_extract_string(f.opt, '$.strikePrice') AS DOUBLE) AS strikePrice,
+         json_extract_string(f.opt, '$.putCall') AS optionType,
+         to_timestamp(floor((epoch(f.captured_at) + 120) / 300) * 300) AS intervalTimestamp,
+         TRY_CAST(json_extract_string(f.opt, '$.mark') AS DOUBLE) * 100.0 AS optionPrice,
+         {_to_long("json_extract_string(f.opt, '$.totalVolume')")} AS volume,
+         round_even((epoch(timezone('America/Chicago', f.expirationDate + TIME '15:00:00'))
+                     - epoch(f.captured_at)) / 3600.0, 0)::BIGINT AS hoursToExpiration,
+         TRY_CAST(json_extract_string(p.pbody, '$.underlyingPrice') AS DOUBLE) AS underlyingPrice,
+         {_to_long("json_extract_string(p.pbody, '$.underlying.totalVolume')")} AS underlyingVolume,
+         TRY_CAST(json_extract_string(f.opt, '$.intrinsicValue') AS DOUBLE) AS intrinsicValue,
+         TRY_CAST(json_extract_string(f.opt, '$.extrinsicValue') AS DOUBLE) AS extrinsicValue,
+         TRY_CAST(json_extract_string(f.opt, '$.volatility') AS DOUBLE) AS impliedVolatility,
+         TRY_CAST(json_extract_string(f.opt, '$.theta') AS DOUBLE) AS theta,
+         TRY_CAST(json_extract_string(f.opt, '$.vega') AS DOUBLE) AS vega,
+         TRY_CAST(json_extract_string(f.opt, '$.gamma') AS DOUBLE) AS gamma
+  FROM flat f JOIN p USING (payload_id) WHERE f.expirationDate IS NOT NULL),
+ided AS (
+  SELECT *, substr(sha256(concat_ws('|', underlyingSymbol, strftime(expirationDate, '%Y-%m-%d'),
+                                    printf('%.6f', strikePrice), optionType,
+                                    epoch_us(captured_at)::VARCHAR)), 1, 32) AS quote_id
+  FROM rows),
+masked AS (
+  SELECT i.*, NOT coalesce(o.open, false) AS maskWhenTraining
+  FROM ided i ASOF LEFT JOIN opens o ON i.captured_at >= o.fetched_at),
+projected AS (SELECT DISTINCT ON (quote_id) * FROM masked)"""
+
+PROJECT_QUOTE = _PROJECTED + f"""
+SELECT quote_id, {_KEY}, intervalTimestamp, optionPrice, volume, hoursToExpiration,
+       underlyingPrice, underlyingVolume, maskWhenTraining
+FROM projected"""
+
+STREAM_QUOTES = _PROJECTED + f"""
+SELECT quote_id, {_KEY}, intervalTimestamp, captured_at, optionPrice, maskWhenTraining
+FROM projected"""
+
+# Ingested quotes with the vector their capture allowed: stored moments plus the
+# open quotes of these payloads captured up to each one.
+_INGESTED = _PROJECTED + f""",
+dq AS (SELECT * FROM projected),{_PIT}"""
+
+INGEST_SNAPSHOTS = _INGESTED + f"""
+SELECT dq.quote_id, {", ".join("dq." + k for k in _KEY.split(", "))}, dq.intervalTimestamp,
+       dq.captured_at, dq.optionPrice, dq.hoursToExpiration, dq.maskWhenTraining,
+       norm.normalizedData, false AS hasBeenLabeled
+FROM dq LEFT JOIN norm USING (quote_id)"""
+
+STREAM_NORMALIZE = _INGESTED + """
+SELECT dq.quote_id, norm.normalizedData FROM dq LEFT JOIN norm USING (quote_id)"""
+
 _CHAIN_STATEMENTS = {
     "validate_chains": VALIDATE_CHAINS,
     "quarantine_summary": QUARANTINE_SUMMARY,
@@ -706,6 +777,10 @@ _CHAIN_STATEMENTS = {
     "hours_to_expiry": HOURS_TO_EXPIRY,
     "parse_expiry": PARSE_EXPIRY,
     "read_chains": READ_CHAINS,
+    "project_quote": PROJECT_QUOTE,
+    "stream_quotes": STREAM_QUOTES,
+    "ingest_snapshots": INGEST_SNAPSHOTS,
+    "stream_normalize": STREAM_NORMALIZE,
 }
 
 
