@@ -571,6 +571,56 @@ SELECT fetch_id, pos::INT AS pos, bound, TRY_CAST(trim(txt) AS TIMESTAMPTZ) AS t
 FROM bounds WHERE txt IS NOT NULL"""
 
 
+PACK_TENSORS = _TRAINING + """
+SELECT quote_id,
+       flatten(list_transform(list_zip(time_series_data, masking_array),
+                              lambda z: CASE WHEN coalesce(z[2], false)
+                                             THEN [0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0]::DOUBLE[]
+                                             ELSE z[1] END))::FLOAT[] AS x,
+       ticker_embedding::INT AS ticker, option_type_embedding::INT AS option_type,
+       [predicted_profit_percentage, predicted_loss_percentage]::FLOAT[] AS y
+FROM examples"""
+
+WRITE_TRAINING_SET = _TRAINING + """
+SELECT run_date, count(*) AS examples FROM examples GROUP BY run_date"""
+
+# Inference windows with vectors: every replay-free quote's last 40 rows when
+# they span at most four hours, each step's vector from point-in-time statistics.
+_SCORABLE = f"""WITH {_AS_OF},
+{_DISTINCT},{_PIT},
+w AS (
+  SELECT dq.*, lag(dq.intervalTimestamp, 39) OVER s AS first_ts,
+         list(norm.normalizedData) OVER (s ROWS BETWEEN 39 PRECEDING AND CURRENT ROW) AS vecs
+  FROM dq JOIN norm USING (quote_id)
+  WINDOW s AS ({_SERIES})),
+scorable AS (
+  SELECT * FROM w
+  WHERE first_ts IS NOT NULL AND first_ts >= intervalTimestamp - INTERVAL 4 HOUR
+    AND len(list_filter(vecs, lambda x: x IS NULL OR len(x) <> 11)) = 0)"""
+
+INFERENCE_VECTORS = _SCORABLE + """
+SELECT quote_id, vecs AS time_series_data, underlyingSymbol AS ticker, optionType AS option_type,
+       {'description': overallDescription, 'delta': delta, 'strikePrice': strikePrice,
+        'hoursToExpiration': hoursToExpiration, 'current_price': optionPrice,
+        'underlyingSymbol': underlyingSymbol, 'expirationDate': expirationDate,
+        'optionType': optionType} AS raw_features
+FROM scorable, run_at
+WHERE captured_at > as_of - INTERVAL 5 MINUTE AND captured_at <= as_of"""
+
+SELECT_EVAL_BATCH = _SCORABLE + """,
+pool AS (
+  SELECT DISTINCT quote_id, captured_at FROM option_quotes, run_at
+  WHERE captured_at BETWEEN as_of - INTERVAL 48 HOUR AND as_of AND NOT maskWhenTraining
+    AND quote_id NOT IN (SELECT quote_id FROM labeled_anchors)
+  ORDER BY captured_at, quote_id LIMIT 500),
+kept AS (
+  SELECT pool.quote_id, pool.captured_at FROM pool
+  WHERE pool.quote_id IN (SELECT quote_id FROM scorable)
+  ORDER BY pool.captured_at, pool.quote_id LIMIT 15)
+SELECT (row_number() OVER (ORDER BY captured_at, quote_id) - 1)::INT AS pos, quote_id
+FROM kept WHERE (SELECT count(*) FROM kept) = 15"""
+
+
 # ----------------------------------------------------------- chain payloads
 
 def _leaf_checks(obj: str, fields: dict[str, list[str]]) -> tuple[str, str]:
@@ -838,5 +888,9 @@ def reference_sql() -> dict[str, str]:
         "read_sessions": READ_SESSIONS,
         "session_open": SESSION_OPEN,
         "to_utc": TO_UTC,
+        "pack_tensors": PACK_TENSORS,
+        "write_training_set": WRITE_TRAINING_SET,
+        "inference_vectors": INFERENCE_VECTORS,
+        "select_eval_batch": SELECT_EVAL_BATCH,
         **_CHAIN_STATEMENTS,
     }

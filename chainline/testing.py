@@ -42,12 +42,12 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return v + 0.0
+    if hasattr(v, "asDict"):  # a struct: Row is a tuple, so test it first
+        return tuple((k, _norm(x)) for k, x in v.asDict(recursive=False).items())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple((k, _norm(x)) for k, x in v.items())
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm(x)) for k, x in v.asDict(recursive=False).items())
     return v
 
 
