@@ -105,3 +105,21 @@ def test_stored_vectors_label_like_recomputed_ones(spark, small_root):
         for a, b in zip(got[qid][1], r[1]):
             worst = max([worst] + [abs(x - y) / max(1.0, abs(y)) for x, y in zip(a, b)])
     assert worst <= 1e-5, worst
+
+
+def test_ledger_flag_is_the_same_broadcast_filtered_or_shuffled(spark, small_root):
+    from chainline.plans.training import flag_labeled, training_slice
+
+    quotes = _read(spark, small_root, "option_quotes")
+    ledger = _read(spark, small_root, "labeled_anchors")
+    rows = training_slice(quotes, max_captured_at(quotes), 24 * 365)
+    n_ids = ledger.select("quote_id").distinct().count()
+    n_hits = ledger.select("quote_id").distinct().join(rows, "quote_id", "left_semi").count()
+    assert 0 < n_hits < n_ids
+    results = []
+    # whole ledger broadcast, only the slice's hits broadcast, shuffle join
+    for bound in (5_000_000, n_hits, 0):
+        flagged = flag_labeled(rows, ledger, broadcast_rows=bound)
+        results.append(sorted(tuple(r) for r in flagged.select("quote_id", "_labeled").collect()))
+    assert results[0] == results[1] == results[2]
+    assert any(flag for _, flag in results[0])
