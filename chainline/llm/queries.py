@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainline.catalog import read_table
+from chainline.llm.languages import fit_field, language, training_sample
+from chainline.llm.main_text import main_text
 from chainline.llm.mixing import mix_sources
 from chainline.llm.pii import personal_data
 from chainline.llm.sentencepieces import read_model, round_trip_digest
@@ -37,3 +39,20 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "pages").select("page_id", host.alias("host"), path.alias("path"))
     return (pages.withColumn("said", judge(F.concat("host", "path")))
             .select("page_id", "host", "path", "said.rule", "said.verdict"))
+
+
+def language_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document by a field fitted to three quarters of them.
+
+    Documents whose id's checksum leaves 2 when divided by 4 are held out of the fit.
+    """
+    documents = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    field = fit_field(*training_sample(documents.where(~held_out)))
+    return (documents.select("doc_id", held_out.alias("held_out"), language(F.col("text"), field).alias("found"))
+            .select("doc_id", "held_out", "found.*"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text(read_table(spark, root, "pages"))
