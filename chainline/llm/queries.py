@@ -10,6 +10,7 @@ from chainline.llm.languages import fit_field, language, training_sample
 from chainline.llm.main_text import main_text
 from chainline.llm.mixing import mix_sources
 from chainline.llm.pii import personal_data
+from chainline.llm.quality import judge_quality
 from chainline.llm.sentencepieces import read_model, round_trip_digest
 from chainline.llm.url_rules import judge, url_parts
 
@@ -56,3 +57,8 @@ def language_predictions(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return main_text(read_table(spark, root, "pages"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of every document, the fixed rules' verdict and the final one."""
+    return judge_quality(read_table(spark, root, "documents")).drop("text_key")
