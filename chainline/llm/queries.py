@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chainline.catalog import read_table
 from chainline.llm.languages import fit_field, language, training_sample
+from chainline.llm.line_dedup import drop_repeated_lines
 from chainline.llm.main_text import main_text
 from chainline.llm.mixing import mix_sources
 from chainline.llm.pii import personal_data
@@ -62,3 +63,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document, the fixed rules' verdict and the final one."""
     return judge_quality(read_table(spark, root, "documents")).drop("text_key")
+
+
+def lines_once(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without the lines that repeat earlier ones of the corpus, exactly or nearly."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return drop_repeated_lines(documents)

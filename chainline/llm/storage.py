@@ -14,5 +14,5 @@ def store(df: DataFrame, name: str) -> DataFrame:
     re-read instead of a recomputation.
     """
     path = f"{work_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
