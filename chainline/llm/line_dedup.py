@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chainline.llm.components import connected_components
 from chainline.llm.storage import store
+from chainline.llm.words import document_key
 
 #: A shingle is the ten characters from the start of a word, or from any place further inside a
 #: long one, as in scripts without spaces.
@@ -40,10 +41,6 @@ def document_lines(documents: DataFrame, min_chars: int) -> DataFrame:
             .where(F.length("line") >= min_chars).withColumn("line_id", F.xxhash64("line")))
 
 
-def document_key() -> Column:
-    return F.xxhash64("doc_id", "text")
-
-
 def signed_lines(lines: DataFrame) -> DataFrame:
     """A key for each band of each distinct line's signature: ``line_id, bands``.
 
@@ -79,7 +76,7 @@ def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_chars
     """``documents`` with each repeated line kept only where it comes first, by ``doc_id`` and line.
 
     All columns are kept; ``text`` loses lines and a column ``lines_dropped`` counts
-    them.  Lines under ``min_chars`` characters, blank ones among them, stay.  A null
+    them, in place of any that has this name.  Lines under ``min_chars`` characters, blank ones among them, stay.  A null
     text stays null, and a text whose lines all go becomes empty.  Exact repeats of a
     row lose the same lines.
     """
@@ -94,9 +91,11 @@ def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_chars
     dropped = (placed.join(firsts, "component").where(place > F.col("_first"))
                .groupBy("document").agg(F.collect_set("at").alias("_dropped")))
     kept_at = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
-    return (documents.withColumn("document", document_key()).join(dropped, "document", "left")
-            .withColumn("_lines", F.when(F.col("_dropped").isNotNull(), F.split("text", "\n")))
-            .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(
-                F.array_join(F.transform(kept_at, lambda at: F.get("_lines", at)), "\n")))
-            .withColumn("lines_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"))
-            .select(*documents.columns, "lines_dropped"))
+    others = [name for name in documents.columns if name not in ("text", "lines_dropped")]
+    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(
+        F.array_join(F.transform(kept_at, lambda at: F.get("_lines", at)), "\n"))
+    result = (documents.withColumn("_document", document_key())
+              .join(dropped.withColumnRenamed("document", "_document"), "_document", "left")
+              .withColumn("_lines", F.when(F.col("_dropped").isNotNull(), F.split("text", "\n")))
+              .select(*others, text.alias("text"), F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("lines_dropped")))
+    return result.select(*(name for name in documents.columns if name != "lines_dropped"), "lines_dropped")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainline.llm.storage import store
+from chainline.llm.words import document_key
 
 SPACE = r"[\x20\x09-\x0D]+"
 GROUP = ("lang", "source")
@@ -157,24 +158,20 @@ def judge_quality(documents: DataFrame, least_words: int = 50, most_repeats: int
                   steps: int = 3, prior_rows: float = 50.0) -> DataFrame:
     """Text statistics of each document and whether it is kept.
 
-    Returns ``doc_id, text_key, n_words, word_chars, n_symbols, n_dup_lines,
+    Returns ``doc_id, document, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, distance, kept``.  ``base_failed`` marks texts with
     fewer than ``least_words`` words or more than ``most_repeats`` percent of them in
     repeated three-word windows; a null text has no words and fails.  ``distance`` is
     the squared Mahalanobis distance, and above ``cutoff`` a document is an outlier.
-    ``text_key`` is the same for rows with equal text, language and source.
+    ``document`` is the same for rows with equal id and text.
     """
-    counted = store(with_text_statistics(documents.select("doc_id", "text", "lang", "source", text_key().alias("text_key")))
+    counted = store(with_text_statistics(documents.select("doc_id", "text", "lang", "source", document_key().alias("document")))
                     .drop("text"), "quality-statistics")
     vectors = counted.withColumns(statistic_vector())
     estimates = core_estimates(vectors.where("n_words > 0"), steps, prior_rows)
     base_failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeats * F.col("n_words"))
     return (in_group(vectors, estimates, "left")
             .withColumn("distance", distance()).withColumn("base_failed", base_failed)
-            .select("doc_id", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+            .select("doc_id", "document", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", "distance",
                     (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)).alias("kept")))
-
-
-def text_key() -> Column:
-    return F.xxhash64("text", "lang", "source")

@@ -10,9 +10,11 @@ from chainline.llm.languages import fit_field, language, training_sample
 from chainline.llm.line_dedup import drop_repeated_lines
 from chainline.llm.main_text import main_text
 from chainline.llm.mixing import mix_sources
+from chainline.llm.near_dedup import near_duplicates
 from chainline.llm.pii import personal_data
 from chainline.llm.quality import judge_quality
 from chainline.llm.sentencepieces import read_model, round_trip_digest
+from chainline.llm.vector_dedup import vector_links
 from chainline.llm.url_rules import judge, url_parts
 
 
@@ -62,10 +64,20 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document, the fixed rules' verdict and the final one."""
-    return judge_quality(read_table(spark, root, "documents")).drop("text_key")
+    return judge_quality(read_table(spark, root, "documents")).drop("document")
 
 
 def lines_once(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without the lines that repeat earlier ones of the corpus, exactly or nearly."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     return drop_repeated_lines(documents)
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates of every document, and the one document of each that is kept."""
+    return near_duplicates(read_table(spark, root, "documents")).drop("document")
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Links of cosine 0.9 or more between all embeddings, and the group of each."""
+    return vector_links(read_table(spark, root, "embeddings"))
