@@ -7,8 +7,9 @@ band are compared by counting equal bits, corrected for those that agree by chan
 and what looks similar is confirmed on the full sets.
 
 Documents with equal sets count as one from the start.  A large bucket is dealt out
-in blocks, each of which first proposes only links that join something new; a second
-pass then proposes every likely link between what is still apart.
+in blocks, each of which first proposes only links that join something new.  A second
+pass proposes every likely link between what is still apart; there the low bits of
+1024 minima tell similar sets from those that are just too different.
 """
 
 from __future__ import annotations
@@ -28,18 +29,19 @@ from chainline.llm.workers import find_package, vectorised
 
 SHINGLE_WORDS = 5
 MINIMA, LOW_BITS = 128, 4
+FINE_MINIMA, FINE_LOW_BITS = 1024, 1
 BANDS, BAND_VALUES = 18, 7
 
 #: Documents of a bucket that are compared in one place.
 BLOCK_ROWS = 1000
-#: An estimate from 128 minima is hardly ever this much too low.
-MARGIN = 0.11
+#: An estimate from either signature is hardly ever this much too low.
+MARGIN, FINE_MARGIN = 0.11, 0.055
 
 SIGNATURE_TYPE = "n_shingles long, set_id long, bits binary, bands array<long>"
 
 _rng = np.random.default_rng(20)
-_FACTORS = _rng.integers(1, 2**31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_OFFSETS = _rng.integers(0, 2**32, MINIMA, dtype=np.uint32)
+_FACTORS = _rng.integers(1, 2**31, FINE_MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_OFFSETS = _rng.integers(0, 2**32, FINE_MINIMA, dtype=np.uint32)
 _BAND_FACTORS = _rng.integers(1, 2**62, BAND_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _WORD_FACTORS = _rng.integers(1, 2**62, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTES = np.arange(256, dtype=np.uint64)
@@ -81,18 +83,24 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(_mixed(shingles))
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """The least value of the set under each of the random orders."""
-    least = np.full(MINIMA, 2**32 - 1, dtype=np.uint32)
+def minima(shingles: np.ndarray, count: int = MINIMA) -> np.ndarray:
+    """The least value of the set under each of ``count`` random orders."""
+    least = np.full(count, 2**32 - 1, dtype=np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    for at in range(0, len(short), 4096):
-        ordered = short[at:at + 4096, None] * _FACTORS
-        ordered += _OFFSETS
+    for at in range(0, len(short), 1024):
+        ordered = short[at:at + 1024, None] * _FACTORS[:count]
+        ordered += _OFFSETS[:count]
         ordered ^= ordered >> np.uint32(15)
         np.minimum(least, ordered.min(axis=0), out=least)
     return least
 
 
+def _full_sets(texts: pd.Series) -> pd.DataFrame:
+    sets = [shingle_set(text) for text in texts]
+    fine = [np.packbits((minima(s, FINE_MINIMA) & np.uint32(1)).astype(np.uint8)).tobytes() for s in sets]
+    return pd.DataFrame({"shingles": [s.view(np.int64) for s in sets], "bits": fine})
+
+
 def _signatures(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
@@ -111,13 +119,16 @@ def _signatures(texts: pd.Series) -> pd.DataFrame:
 
 
 def estimate(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Similarity by the packed low bits (rows of eight 64-bit words), less the agreement due to chance."""
+    """Similarity by packed low bits (rows of 64-bit words), less the agreement due to chance."""
     differ = left ^ right
-    differ |= differ >> np.uint64(2)
-    differ |= differ >> np.uint64(1)
-    unequal = np.bitwise_count(differ & np.uint64(0x1111111111111111)).sum(axis=1)
-    chance = 2.0**-LOW_BITS
-    return (1 - unequal / MINIMA - chance) / (1 - chance)
+    fine = differ.shape[1] * 64 == FINE_MINIMA * FINE_LOW_BITS
+    if not fine:  # four bits stand for one value
+        differ |= differ >> np.uint64(2)
+        differ |= differ >> np.uint64(1)
+        differ &= np.uint64(0x1111111111111111)
+    unequal = np.bitwise_count(differ).sum(axis=1, dtype=np.int64)
+    chance = 2.0**-(FINE_LOW_BITS if fine else LOW_BITS)
+    return (1 - unequal / (FINE_MINIMA if fine else MINIMA) - chance) / (1 - chance)
 
 
 def likely_links(bucket: np.ndarray, side: np.ndarray, bits: np.ndarray, part: np.ndarray,
@@ -194,8 +205,14 @@ def _compare(least: float, all_links: bool):
             if not found:
                 continue
             a, b, similar = map(np.concatenate, zip(*found))
-            a, b = node[a], node[b]
-            chosen = slice(None) if all_links else _spanning(a, b, similar)
+            if all_links:  # a pair counts in the first band that it shares
+                bands = np.stack(rows["bands"].to_list())
+                shared = (bands[a] == bands[b]).argmax(axis=1)
+                chosen = bands[a, shared] == rows["band"].to_numpy()[a]
+                a, b = node[a], node[b]
+            else:
+                a, b = node[a], node[b]
+                chosen = _spanning(a, b, similar)
             yield pd.DataFrame({"a": np.minimum(a, b)[chosen], "b": np.maximum(a, b)[chosen]}).drop_duplicates()
 
     return compare
@@ -208,11 +225,12 @@ def proposed_links(sets: DataFrame, least: float, all_links: bool) -> DataFrame:
     shared = (members.groupBy("band").agg(F.count("*").alias("_rows"), F.min("part").alias("_one"), F.max("part").alias("_other"))
               .where("_one < _other").select("band", F.ceil(F.col("_rows") / BLOCK_ROWS).alias("_blocks")))
     own = F.pmod(F.xxhash64("set_id"), F.col("_blocks"))
-    cells = (sets.select("set_id", "part", "bits", F.explode("bands").alias("band")).join(shared, "band")
+    more = ["bands"] if all_links else []
+    cells = (sets.select("set_id", "part", "bits", *more, F.explode("bands").alias("band")).join(shared, "band")
              .withColumn("side", own)
              .withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
              .select("band", F.least("side", "_with").alias("low"), F.greatest("side", "_with").alias("high"),
-                     "side", "set_id", "part", "bits"))
+                     "side", "set_id", "part", "bits", *more))
     return (cells.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
             .mapInPandas(_compare(least, all_links), "a long, b long").distinct())
 
@@ -242,18 +260,20 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.min("document").alias("document"), F.first("bits").alias("bits"),
         F.first("bands").alias("bands")), "shingle-sets")
 
-    least = percent / 100 - MARGIN
-    likely = store(proposed_links(sets.withColumn("part", F.col("set_id")), least, all_links=False), "likely-links")
+    likely = store(proposed_links(sets.withColumn("part", F.col("set_id")), percent / 100 - MARGIN, all_links=False),
+                   "likely-links")
     named = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = sets.join(named, "set_id", "left_semi").select("set_id", "document")
-    hashes = vectorised(lambda texts: texts.map(lambda text: shingle_set(text).view(np.int64)), "array<long>")
     shingles = store(documents.select("text", document_key().alias("document")).join(wanted, "document")
-                     .select("set_id", hashes("text").alias("shingles")), "shingles")
+                     .select("set_id", vectorised(_full_sets, "shingles array<long>, bits binary")("text").alias("_of"))
+                     .select("set_id", "_of.*"), "shingles")
     first = store(confirmed_links(likely, shingles, percent), "links")
     joined = connected_components(first)
-    apart = (sets.join(joined, F.col("set_id") == F.col("node"), "left")
-             .withColumn("part", F.coalesce("component", "set_id")).join(named, "set_id", "left_semi"))
-    second = confirmed_links(store(proposed_links(apart, least, all_links=True), "likely-links"), shingles, percent)
+    apart = (sets.select("set_id", "bands").join(shingles.select("set_id", "bits"), "set_id")
+             .join(joined, F.col("set_id") == F.col("node"), "left")
+             .withColumn("part", F.coalesce("component", "set_id")))
+    left = store(proposed_links(apart, percent / 100 - FINE_MARGIN, all_links=True), "likely-links")
+    second = confirmed_links(left, shingles, percent)
     joined = connected_components(first.unionByName(second))
 
     grouped = (sets.select("set_id", "doc_id").join(joined, F.col("set_id") == F.col("node"), "left")
