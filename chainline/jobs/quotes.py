@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from chainline.operators import quotes as ops
 from chainline.session import work_dir
 from chainline.sources import tables
 
+logger = logging.getLogger(__name__)
+
 
 def _quotes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "option_quotes")
@@ -147,11 +150,17 @@ def append_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_retention(spark: SparkSession, root: str, as_of=None, keep_days: int = 7) -> DataFrame:
-    """Quotes kept by the 7-day retention, rewritten into a fresh table."""
+    """Quotes kept by the 7-day retention, rewritten into a fresh table.
+
+    The number removed is logged and stored beside the table, in ``retention_runs``.
+    """
     q = _quotes(spark, root)
     as_of = as_of or ops.max_captured_at(q)
-    out = work_dir(spark, "retention") + "/option_quotes"
-    kept, _removed = tables.apply_retention(spark, q, out, as_of, keep_days)
+    store = work_dir(spark, "retention")
+    kept, removed = tables.apply_retention(spark, q, f"{store}/option_quotes", as_of, keep_days)
+    logger.info("retention of %d days before %s removed %d quotes", keep_days, as_of, removed)
+    (spark.createDataFrame([(as_of, keep_days, removed)], "as_of timestamp, keep_days int, removed bigint")
+     .write.parquet(f"{store}/retention_runs"))
     return kept.select("quote_id", "intervalTimestamp", "captured_at", "optionPrice")
 
 

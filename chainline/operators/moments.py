@@ -16,7 +16,6 @@ from chainline.constants import (
     FEATURE_COUNT, STAT_FEATURES, VARIANCE_RESIDUE)
 from chainline.functions.features import model_feature_values, stat_feature_values
 from chainline.operators.quotes import drop_replays
-from chainline.session import broadcast_if_small, cut_lineage
 
 GROUP = ["underlyingSymbol", "optionType"]
 # Quote columns the statistics features and the open-market test read.
@@ -24,9 +23,6 @@ _STAT_INPUTS = ["optionPrice", "underlyingPrice", "strikePrice", "intrinsicValue
                 "extrinsicValue", "volume", "impliedVolatility", "theta", "vega", "gamma",
                 "maskWhenTraining"]
 MOMENT_COLUMNS = ["count", "sum", "sum_sq"]
-# A point-in-time table this small is broadcast to the quotes; beyond it the
-# join to the quotes is a shuffle join.
-PIT_BROADCAST_ROWS = 2_000_000
 
 
 def _valid(v: Column) -> Column:
@@ -177,11 +173,7 @@ def point_in_time_table(quotes: DataFrame, stored: DataFrame | None, since=None)
     totals have one row per (group, feature), a dimension table, so they are
     broadcast.
     """
-    # The per-snapshot table feeds both the day totals and the in-day sums;
-    # it is small next to the quotes, so it is stored once instead of
-    # rescanning and re-aggregating the history for each consumer.
-    snaps = cut_lineage(snapshot_moments(quotes))
-    run = running_moments(snaps, stored, since)
+    run = running_moments(snapshot_moments(quotes), stored, since)
     return run.select(*GROUP, "captured_at", *stats_columns())
 
 
@@ -206,19 +198,14 @@ def normalized_vector() -> Column:
 
 
 def with_point_in_time_vectors(quotes: DataFrame, history: DataFrame,
-                               stored: DataFrame | None, since=None,
-                               broadcast_rows: int = PIT_BROADCAST_ROWS) -> DataFrame:
+                               stored: DataFrame | None, since=None) -> DataFrame:
     """Attach ``normalizedData`` computed from point-in-time statistics.
 
     ``history`` supplies the moments; ``quotes`` are the rows to stamp (and
-    none captured before ``since``, when given).  The per-snapshot statistics table is checkpointed and broadcast
-    when a count proves it small; otherwise the join is a shuffle join on
-    (group, captured_at), which has no hot key.
+    none captured before ``since``, when given).  The join is on (group,
+    captured_at), which has no hot key.
     """
     pit = point_in_time_table(history, stored, since)
-    keys = quotes.select(*GROUP, "captured_at").distinct()
-    pit = pit.join(keys, [*GROUP, "captured_at"], "left_semi")
-    pit, _ = broadcast_if_small(pit, broadcast_rows)
     stat_cols = [f"{k}{i}" for i in range(len(STAT_FEATURES)) for k in ("m", "d", "n")]
     joined = quotes.join(pit, [*GROUP, "captured_at"], "left")
     return joined.withColumn("normalizedData", normalized_vector()).drop(*stat_cols)

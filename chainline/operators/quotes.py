@@ -34,8 +34,13 @@ def replay_counts(quotes: DataFrame) -> DataFrame:
 
 
 def max_captured_at(quotes: DataFrame) -> dt.datetime:
-    """The default ``as_of``: the newest capture time in the table (one scalar)."""
-    return quotes.agg(F.max("captured_at")).first()[0]
+    """The default ``as_of``: the newest capture time in the table (one scalar), in UTC.
+
+    It is read as a number, since a collected timestamp would follow the
+    time zone of the machine that runs the driver.
+    """
+    micros = quotes.agg(F.unix_micros(F.max("captured_at"))).first()[0]
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def lookback(quotes: DataFrame, as_of, hours: float = LOOKBACK_HOURS) -> DataFrame:

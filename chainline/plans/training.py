@@ -30,7 +30,6 @@ from chainline.operators.moments import with_point_in_time_vectors
 from chainline.operators.quotes import known_tickers, lookback
 from chainline.operators.windows import (
     series, with_feature_window, with_forward_extrema, without_replays)
-from chainline.session import broadcast_if_small
 
 EXAMPLE_COLUMNS = [
     "quote_id", *CONTRACT_KEY, "intervalTimestamp", "ticker_embedding",
@@ -48,9 +47,6 @@ SLICE_COLUMNS = [
     "optionPrice", "underlyingPrice", "intrinsicValue", "extrinsicValue", "volume",
     "impliedVolatility", "theta", "vega", "gamma", "hoursToExpiration",
 ]
-# A ledger with at most this many distinct ids is broadcast to the slice;
-# beyond it the flag is a shuffle join on quote_id.
-LEDGER_BROADCAST_ROWS = 5_000_000
 
 
 def stores_vectors(quotes: DataFrame) -> bool:
@@ -84,24 +80,14 @@ def with_vectors(rows: DataFrame, quotes: DataFrame, moments: DataFrame | None,
                                       since=None if since is None else since - _CAPTURE_SLACK)
 
 
-def flag_labeled(rows: DataFrame, ledger: DataFrame | None,
-                 broadcast_rows: int = LEDGER_BROADCAST_ROWS) -> DataFrame:
+def flag_labeled(rows: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """Flag ids found in the ledger (exact match); replays are flagged alike.
 
-    When a count proves the ledger's distinct ids small they are broadcast,
-    so the slice is not exchanged for the flag.  Otherwise only ledger ids
-    that occur in the slice can flag anything: the ledger is semi-joined to
-    the slice's ids (two narrow columns) and that subset is broadcast when
-    small, with a shuffle join on quote_id as the last resort.  Replays are
-    removed later, inside the windows.
+    Replays are removed later, inside the windows.
     """
     if ledger is None:
         return rows.withColumn("_labeled", F.lit(False))
     ids = ledger.select("quote_id").distinct().withColumn("_hit", F.lit(True))
-    ids, small = broadcast_if_small(ids, broadcast_rows)
-    if not small:
-        hits = ids.join(rows.select("quote_id").distinct(), "quote_id", "left_semi")
-        ids, _ = broadcast_if_small(hits, broadcast_rows)
     return (rows.join(ids, "quote_id", "left")
             .withColumn("_labeled", F.coalesce("_hit", F.lit(False))).drop("_hit"))
 

@@ -1,4 +1,4 @@
-"""Session helpers: time zone, scratch storage and size-checked broadcasts."""
+"""Session helpers: time zone and scratch storage."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def build_session(app_name: str = "chainline", master: str | None = None,
@@ -73,19 +72,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int,
-                       materialize: bool = True) -> tuple[DataFrame, bool]:
-    """Broadcast ``df`` only when a row count proves it small; otherwise leave it.
-
-    With ``materialize`` the table is first checkpointed to the shared folder, so
-    the count and the later join read it once instead of recomputing it.
-    Beyond the bound the caller's join stays a shuffle join.
-    """
-    if materialize:
-        df = cut_lineage(df)
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df), True
-    return df, False

@@ -66,12 +66,13 @@ def append_quotes(batch: DataFrame, table: str) -> DataFrame:
     spark = batch.sparkSession
     rows = (drop_replays(batch)
             .withColumn("row_date", F.to_date("intervalTimestamp")))
+    schema = rows.schema  # declared on every read, since a table without rows has no files to tell it
     if _exists(spark, table):
-        stored = spark.read.parquet(table).select("quote_id")
-        rows = rows.join(stored, "quote_id", "left_anti")
+        stored = spark.read.schema(schema).parquet(table).select("row_date", "quote_id")
+        rows = rows.join(stored, ["row_date", "quote_id"], "left_anti").select(*schema.names)
     (laid_out(rows, "row_date", [*CONTRACT_KEY, *SERIES_ORDER])
      .write.mode("append").partitionBy("row_date").parquet(table))
-    return spark.read.parquet(table)
+    return spark.read.schema(schema).parquet(table)
 
 
 def apply_retention(spark: SparkSession, quotes: DataFrame, out_table: str, as_of: dt.datetime,
@@ -87,7 +88,7 @@ def apply_retention(spark: SparkSession, quotes: DataFrame, out_table: str, as_o
     (laid_out(kept.withColumn("row_date", F.to_date("intervalTimestamp")), "row_date",
               [*CONTRACT_KEY, *SERIES_ORDER])
      .write.mode("overwrite").partitionBy("row_date").parquet(out_table))
-    stored = spark.read.parquet(out_table)
+    stored = spark.read.schema(kept.schema).parquet(out_table)
     totals = quotes.agg(F.count(F.lit(1))).first()[0]
     kept_n = stored.agg(F.count(F.lit(1))).first()[0]
     return stored, int(totals - kept_n)
@@ -117,7 +118,7 @@ def upsert_features(table: str, updates: DataFrame) -> DataFrame:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (spark.read.parquet(staged).write.mode("overwrite")
+        (spark.read.schema(merged.schema).parquet(staged).write.mode("overwrite")
          .partitionBy("row_date").parquet(table))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

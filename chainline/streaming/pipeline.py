@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chainline.operators.moments import feature_moments, merge_moments, with_point_in_time_vectors
 from chainline.plans.ingest import quotes_from_payloads
@@ -48,10 +49,12 @@ class StreamStore:
         self.quarantine = f"{self.root}/chain_quarantine"
         self.checkpoint = f"{self.root}/_checkpoint"
 
-    def stored_quotes(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame | None:
+    def stored_quotes(self, spark: SparkSession, before_batch: int | None = None,
+                      schema: str | StructType | None = None) -> DataFrame | None:
+        """What is stored; a ``schema`` makes that safe while no batch has stored a row."""
         if not _exists(spark, self.quotes):
             return None
-        rows = spark.read.parquet(self.quotes)
+        rows = spark.read.schema(schema).parquet(self.quotes) if schema else spark.read.parquet(self.quotes)
         if before_batch is not None:
             rows = rows.where(F.col("batch_id") < before_batch)
         return rows
@@ -61,7 +64,7 @@ class StreamStore:
         """Base totals plus the partials of batches before ``before_batch``."""
         total = base if base is not None else spark.createDataFrame([], MOMENTS)
         if _exists(spark, self.partials):
-            parts = spark.read.parquet(self.partials)
+            parts = spark.read.schema(StructType([*MOMENTS.fields]).add("batch_id", "bigint")).parquet(self.partials)
             if before_batch is not None:
                 parts = parts.where(F.col("batch_id") < before_batch)
             total = merge_moments(total, parts.drop("batch_id"))
@@ -89,7 +92,7 @@ def _ingest_persisted(batch: DataFrame, batch_id: int, store: StreamStore, sessi
     _overwrite_partition(quarantine(checked).withColumn("batch_id", F.lit(batch_id)),
                          store.quarantine, "batch_id")
     rows = quotes_from_payloads(batch, sessions).withColumn("row_date", F.to_date("intervalTimestamp"))
-    earlier = store.stored_quotes(spark, before_batch=batch_id)
+    earlier = store.stored_quotes(spark, batch_id, "quote_id string, row_date date, batch_id bigint")
     if earlier is not None:
         # A quote id fixes its capture time, so a copy stored by an earlier
         # batch sits under the same row_date: only those partitions are read.
@@ -106,7 +109,7 @@ def _ingest_persisted(batch: DataFrame, batch_id: int, store: StreamStore, sessi
     rows = rows.withColumn("batch_id", F.lit(batch_id))
     _overwrite_partition(rows, store.quotes, "row_date", "batch_id")
     if normalize:
-        fresh = spark.read.parquet(store.quotes).where(F.col("batch_id") == batch_id)
+        fresh = spark.read.schema(rows.schema).parquet(store.quotes).where(F.col("batch_id") == batch_id)
         partial = feature_moments(fresh).withColumn("batch_id", F.lit(batch_id))
         _overwrite_partition(partial, store.partials, "batch_id")
 

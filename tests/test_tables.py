@@ -107,7 +107,7 @@ def test_stored_vectors_label_like_recomputed_ones(spark, small_root):
     assert worst <= 1e-5, worst
 
 
-def test_ledger_flag_is_the_same_broadcast_filtered_or_shuffled(spark, small_root):
+def test_ledger_flag_is_the_same_broadcast_or_shuffled(spark, small_root):
     from chainline.plans.training import flag_labeled, training_slice
 
     quotes = _read(spark, small_root, "option_quotes")
@@ -117,9 +117,8 @@ def test_ledger_flag_is_the_same_broadcast_filtered_or_shuffled(spark, small_roo
     n_hits = ledger.select("quote_id").distinct().join(rows, "quote_id", "left_semi").count()
     assert 0 < n_hits < n_ids
     results = []
-    # whole ledger broadcast, only the slice's hits broadcast, shuffle join
-    for bound in (5_000_000, n_hits, 0):
-        flagged = flag_labeled(rows, ledger, broadcast_rows=bound)
+    for kind in ("broadcast", "merge"):
+        flagged = flag_labeled(rows, ledger.hint(kind))
         results.append(sorted(tuple(r) for r in flagged.select("quote_id", "_labeled").collect()))
-    assert results[0] == results[1] == results[2]
+    assert results[0] == results[1]
     assert any(flag for _, flag in results[0])
