@@ -13,7 +13,7 @@ from chainline.functions.labels import (
     all_steps_valid, count_unmasked, excursion_labels as excursion_exprs, relevance as relevance_of)
 from chainline.operators import examples as ex
 from chainline.operators.ordering import global_positions
-from chainline.operators.quotes import max_captured_at
+from chainline.operators.quotes import capture_span, max_captured_at
 from chainline.plans import training as plan
 from chainline.plans.retrain import labelling_run, weekday_runs
 from chainline.session import work_dir
@@ -162,14 +162,18 @@ def training_table(spark: SparkSession, root: str, hour: int = 21) -> DataFrame:
     partitioned by run date, then read back.
     """
     q, led, m = _inputs(spark, root)
-    span = q.agg(F.min("intervalTimestamp"), F.max("intervalTimestamp")).first()
-    runs = weekday_runs(span[0], span[1], hour)
+    runs = weekday_runs(*capture_span(q), hour)
     store = work_dir(spark, "training")
     table, ledger_table = f"{store}/training_examples", f"{store}/labeled_anchors"
     tables.append_examples(plan.label_runs(q, led, m, runs), table, ledger_table)
     return tables.read_training_sets(spark, table)
 
 
+def label_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The examples of one labelling run per weekday, each run skipping the anchors of those before."""
+    return training_table(spark, root).select(*plan.EXAMPLE_COLUMNS)
+
+
 def read_training_sets(spark: SparkSession, root: str) -> DataFrame:
     """Every stored example once, in (run_date, quote_id) order with ``pos``."""
     rows = training_table(spark, root)

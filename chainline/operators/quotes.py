@@ -39,8 +39,14 @@ def max_captured_at(quotes: DataFrame) -> dt.datetime:
     It is read as a number, since a collected timestamp would follow the
     time zone of the machine that runs the driver.
     """
-    micros = quotes.agg(F.unix_micros(F.max("captured_at"))).first()[0]
-    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+    return capture_span(quotes)[1]
+
+
+def capture_span(quotes: DataFrame) -> tuple[dt.datetime | None, dt.datetime | None]:
+    """The first and last capture time in UTC; nulls for an empty table."""
+    start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    ends = quotes.agg(F.unix_micros(F.min("captured_at")), F.unix_micros(F.max("captured_at"))).first()
+    return tuple(None if end is None else start + dt.timedelta(microseconds=end) for end in ends)
 
 
 def lookback(quotes: DataFrame, as_of, hours: float = LOOKBACK_HOURS) -> DataFrame:
