@@ -28,12 +28,6 @@ def shingles(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
 
 
-def jaccard(left: Column, right: Column) -> Column:
-    """Size of two sets' intersection by that of their union."""
-    shared = F.size(F.array_intersect(left, right))
-    return shared / (F.size(left) + F.size(right) - shared)
-
-
 def document_lines(documents: DataFrame, min_chars: int) -> DataFrame:
     """Every line long enough to compare: ``doc_id, document, at, line_id, line``."""
     return (documents.select("doc_id", document_key().alias("document"),
@@ -65,11 +59,13 @@ def similar_lines(lines: DataFrame, signed: DataFrame, similarity: float) -> Dat
     pairs = store(buckets.join(firsts, "band").where("line_id > first")
                   .select(F.col("line_id").alias("a"), F.col("first").alias("b")).distinct(), "line-pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = store(lines.select("line_id", "line").join(named, "line_id", "left_semi").distinct(), "line-texts")
-    side = lambda name: texts.select(F.col("line_id").alias(name), F.col("line").alias(f"_{name}"))
-    sets = [F.array_distinct(shingles(F.col(name))) for name in ("_a", "_b")]
-    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", *(s.alias(f"_set{i}") for i, s in enumerate(sets)))
-            .where(jaccard(F.col("_set0"), F.col("_set1")) >= similarity).select("a", "b"))
+    hashes = F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s)))
+    sets = store(lines.select("line_id", "line").join(named, "line_id", "left_semi").distinct()
+                 .select("line_id", hashes.alias("set")), "line-sets")
+    side = lambda name: sets.select(F.col("line_id").alias(name), F.col("set").alias(f"_{name}"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .select("a", "b", F.size(F.array_intersect("_a", "_b")).alias("_shared"), (F.size("_a") + F.size("_b")).alias("_sizes"))
+            .where(F.col("_shared") >= similarity * (F.col("_sizes") - F.col("_shared"))).select("a", "b"))
 
 
 def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_chars: int = 16) -> DataFrame:
