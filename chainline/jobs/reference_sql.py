@@ -395,7 +395,7 @@ RELEVANCE = _labels(96) + """
 SELECT quote_id, profit_pct / (abs(loss_pct) + 1e-6) AS relevance FROM labels WHERE n_rows >= 40"""
 
 _SCORED = _labels(_ALL_HOURS) + """,
-scores AS (SELECT DISTINCT * FROM model_scores),
+scores AS (SELECT DISTINCT * FROM score_history UNION ALL SELECT DISTINCT * FROM model_scores),
 scored AS (
   SELECT s.*, l.profit_pct, l.loss_pct FROM scores s
   JOIN (SELECT * FROM labels WHERE n_rows >= 40) l USING (quote_id))"""
@@ -412,16 +412,16 @@ ok AS (
   FROM scored)
 SELECT 'profit' AS target, n_p AS n, mse_p AS mse, sqrt(mse_p) AS rmse FROM ok
 UNION ALL SELECT 'loss', n_l, mse_l, sqrt(mse_l) FROM ok
-UNION ALL SELECT 'total', least(n_p, n_l), mse_p + mse_l, NULL::DOUBLE FROM ok"""
+UNION ALL SELECT 'total', n_p + n_l, mse_p + mse_l, NULL::DOUBLE FROM ok"""
 
 RANKING_NDCG = _SCORED + f""",
 cand AS (
-  SELECT cycle_id, quote_id, ranking_score,
+  SELECT cycle_id, quote_id, score_id, ranking_score,
          ln(1 + greatest(profit_pct / (abs(loss_pct) + 1e-6), 0.0)) AS gain
   FROM scored WHERE ranking_score IS NOT NULL AND NOT {_isnan('ranking_score')}),
 ranks AS (
-  SELECT *, row_number() OVER (PARTITION BY cycle_id ORDER BY ranking_score DESC, quote_id) AS r,
-         row_number() OVER (PARTITION BY cycle_id ORDER BY gain DESC, quote_id) AS ir
+  SELECT *, row_number() OVER (PARTITION BY cycle_id ORDER BY ranking_score DESC, quote_id, score_id) AS r,
+         row_number() OVER (PARTITION BY cycle_id ORDER BY gain DESC, quote_id, score_id) AS ir
   FROM cand)
 SELECT cycle_id, count(*) AS n,
        CASE WHEN sum(gain / log2(ir + 1)) > 0

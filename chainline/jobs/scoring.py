@@ -30,6 +30,13 @@ def _scores(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "model_scores").dropDuplicates(["score_id"])
 
 
+def _served_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Earlier cycles' responses and the latest ones, each without repeats; ``source`` names the table."""
+    history = read_table(spark, root, "score_history").dropDuplicates(["score_id"])
+    return (history.withColumn("source", F.lit("score_history"))
+            .unionByName(_scores(spark, root).withColumn("source", F.lit("model_scores"))))
+
+
 def realised_labels(spark: SparkSession, root: str) -> DataFrame:
     q = read_table(spark, root, "option_quotes")
     return plan.label_excursions(q, max_captured_at(q), ALL_HISTORY_HOURS) \
@@ -37,7 +44,7 @@ def realised_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _labelled_scores(spark: SparkSession, root: str) -> DataFrame:
-    return _scores(spark, root).join(realised_labels(spark, root), "quote_id")
+    return _served_scores(spark, root).join(realised_labels(spark, root), "quote_id")
 
 
 def rank_recommendations(spark: SparkSession, root: str) -> DataFrame:
@@ -115,8 +122,14 @@ def fit_forecaster(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     return model.predict(val).select("quote_id", "pred_profit", "pred_loss")
 
 
+def _predicted():
+    """Whether a response has both predictions as numbers."""
+    profit, loss = F.col("predicted_profit"), F.col("predicted_loss")
+    return profit.isNotNull() & loss.isNotNull() & ~F.isnan(profit) & ~F.isnan(loss)
+
+
 def _fitted_ranker(spark: SparkSession, root: str, seed: int):
-    rows = _labelled_scores(spark, root)
+    rows = _labelled_scores(spark, root).where("source = 'score_history'").where(_predicted())
     ranker = fit_rk(rows, seed=seed)
     path = f"{work_dir(spark, 'models')}/{_version('ranker')}/ranker"
     ranker.save(path)
@@ -124,9 +137,13 @@ def _fitted_ranker(spark: SparkSession, root: str, seed: int):
 
 
 def fit_ranker(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
-    """Fit a ranker on served forecasts against realised gain; a score per response."""
+    """Fit a ranker on earlier cycles' forecasts against realised gain; a score for every response.
+
+    Responses without both predictions have no score.
+    """
     ranker = _fitted_ranker(spark, root, seed)
-    return ranker.score(_scores(spark, root)).select("score_id", "fitted_score")
+    scored = ranker.score(_served_scores(spark, root))
+    return scored.select("source", "score_id", F.when(_predicted(), F.col("fitted_score")).alias("fitted_score"))
 
 
 def score_ranker(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:

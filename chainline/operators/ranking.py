@@ -50,11 +50,12 @@ def ranking_ndcg(candidates: DataFrame, score_col: str = "ranking_score",
 
     ``candidates`` carry ``profit_pct`` and ``loss_pct`` (realised labels).
     Both orders are windows over one cycle.  Ties in the score break by
-    quote_id; the ideal order sorts by gain.
+    quote_id and, where there is one, score_id; the ideal order sorts by gain.
     """
     rows = candidates.withColumn("_gain", gain(F.col("profit_pct"), F.col("loss_pct")))
-    by_score = Window.partitionBy(cycle_col).orderBy(F.col(score_col).desc(), F.col("quote_id"))
-    by_gain = Window.partitionBy(cycle_col).orderBy(F.col("_gain").desc(), F.col("quote_id"))
+    ties = [name for name in ("quote_id", "score_id") if name in candidates.columns]
+    by_score = Window.partitionBy(cycle_col).orderBy(F.col(score_col).desc(), *ties)
+    by_gain = Window.partitionBy(cycle_col).orderBy(F.col("_gain").desc(), *ties)
     rows = (rows.withColumn("_r", F.row_number().over(by_score))
             .withColumn("_ir", F.row_number().over(by_gain)))
     agg = rows.groupBy(cycle_col).agg(
@@ -88,7 +89,7 @@ def forecast_errors(pairs: DataFrame) -> DataFrame:
         F.struct(F.lit("loss").alias("target"), F.col("n_l").alias("n"),
                  F.col("mse_l").alias("mse"), F.sqrt("mse_l").alias("rmse")),
         F.struct(F.lit("total").alias("target"),
-                 F.least(F.col("n_p"), F.col("n_l")).alias("n"),
+                 (F.col("n_p") + F.col("n_l")).alias("n"),
                  (F.col("mse_p") + F.col("mse_l")).alias("mse"),
                  F.lit(None).cast("double").alias("rmse")))
     return agg.select(F.explode(rows).alias("r")).select(
