@@ -478,6 +478,51 @@ MARK_TO_MARKET = _MARKED + """
 SELECT pick_id, (latest_price - entry_price) / entry_price * 100.0 AS result
 FROM marked WHERE eligible"""
 
+TRACK_PICKS = f"""WITH cycles AS (SELECT DISTINCT intervalTimestamp AS cycle FROM option_quotes),
+due AS (
+  SELECT p.*, c.cycle FROM paper_picks p JOIN cycles c
+    ON c.cycle BETWEEN p.recommendation_time AND p.recommendation_time + INTERVAL 4 HOUR
+  WHERE p.entry_price > 0 AND NOT {_isnan('p.entry_price')}),
+latest AS (
+  SELECT d.pick_id, d.cycle, d.entry_price,
+         arg_max(struct_pack(price := q.optionPrice), (q.intervalTimestamp, q.captured_at, q.quote_id)).price AS price
+  FROM due d JOIN option_quotes q USING ({_KEY}) WHERE q.intervalTimestamp <= d.cycle GROUP BY ALL),
+marks AS (
+  SELECT pick_id, cycle, (price - entry_price) / entry_price * 100 AS mark
+  FROM latest WHERE price IS NOT NULL AND NOT {_isnan('price')}),
+tracked AS (
+  SELECT pick_id, count(*) AS marks, min(cycle) AS first_marked, max(cycle) AS last_marked,
+         max(mark) AS best, min(mark) AS worst, arg_max(mark, cycle) AS result
+  FROM marks GROUP BY pick_id)
+SELECT p.pick_id, coalesce(t.marks, 0) AS marks, first_marked, last_marked, best, worst,
+       coalesce(t.result, p.result) AS result
+FROM paper_picks p LEFT JOIN tracked t USING (pick_id)"""
+
+BACKTEST_RANKING = f"""WITH {_DISTINCT},
+{_RANKED.replace('model_scores', 'score_history')},
+timed AS (SELECT * EXCLUDE (cycle_time), max(cycle_time) OVER (PARTITION BY cycle_id) AS cycle_time FROM ranked),
+exits AS (
+  SELECT r.score_id, arg_max(struct_pack(price := q.optionPrice), (q.intervalTimestamp, q.captured_at, q.quote_id)).price AS price
+  FROM timed r JOIN option_quotes q USING ({_KEY})
+  WHERE q.intervalTimestamp <= r.cycle_time + INTERVAL 4 HOUR GROUP BY r.score_id),
+outcomes AS (
+  SELECT r.*, CASE WHEN dq.optionPrice > 0 AND NOT {_isnan('dq.optionPrice')} AND NOT {_isnan('e.price')}
+                   THEN (e.price - dq.optionPrice) / dq.optionPrice * 100 END AS outcome
+  FROM timed r LEFT JOIN dq USING (quote_id) LEFT JOIN exits e USING (score_id)),
+cycles AS (
+  SELECT cycle_id, cycle_time, count(*) AS candidates, max(quote_id) FILTER (rank = 1) AS quote_id,
+         max(outcome) FILTER (rank = 1) AS pick_result, avg(outcome) AS mean_result
+  FROM outcomes GROUP BY ALL)
+SELECT *, coalesce(sum(pick_result) OVER (ORDER BY cycle_time, cycle_id), 0) AS total_result FROM cycles"""
+
+FEATURE_DRIFT = f"""WITH {_DISTINCT},{_PIT}
+SELECT CAST(dq.captured_at AS DATE) AS day, dq.underlyingSymbol, dq.optionType, p.feature,
+       count(*) AS n, avg(z.z) AS mean, stddev_pop(z.z) AS std, min(z.z) AS lowest, max(z.z) AS highest
+FROM dq JOIN zrows z USING (quote_id)
+JOIN (SELECT DISTINCT idx, feature FROM pit) p USING (idx)
+WHERE NOT dq.maskWhenTraining AND z.n > 0 AND z.z IS NOT NULL AND NOT {_isnan('z.z')}
+GROUP BY ALL"""
+
 SCAN_QUOTES = """
 SELECT (row_number() OVER (ORDER BY intervalTimestamp ASC NULLS FIRST, quote_id ASC NULLS FIRST,
                                     captured_at ASC NULLS FIRST) - 1)::BIGINT AS pos,
@@ -878,6 +923,9 @@ def reference_sql() -> dict[str, str]:
         "latest_quote": LATEST_QUOTE,
         "mark_open_picks": MARK_OPEN_PICKS,
         "mark_to_market": MARK_TO_MARKET,
+        "track_picks": TRACK_PICKS,
+        "backtest_ranking": BACKTEST_RANKING,
+        "feature_drift": FEATURE_DRIFT,
         "scan_quotes": SCAN_QUOTES,
         "contract_series": CONTRACT_SERIES,
         "apply_retention": APPLY_RETENTION,

@@ -12,6 +12,7 @@ from chainline.constants import CONTRACT_KEY, WINDOW_STEPS
 from chainline.functions.labels import all_steps_valid
 from chainline.jobs.training import examples as run_examples, training_table
 from chainline.operators import ranking as rk
+from chainline.operators import tracking
 from chainline.operators.examples import train_val_split
 from chainline.operators.models import Forecaster, Ranker, fit_forecaster as fit_fc, fit_ranker as fit_rk
 from chainline.operators.quotes import max_captured_at
@@ -20,6 +21,7 @@ from chainline.plans import training as plan
 from chainline.plans.retrain import retrain_models as retrain_plan
 from chainline.session import work_dir
 from chainline.sources import tables
+from chainline.sources.published import load_models
 
 # A lookback long enough to cover any stored history (labels of old scores).
 ALL_HISTORY_HOURS = 24 * 366 * 50
@@ -87,6 +89,21 @@ def mark_to_market(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return rk.mark_to_market(read_table(spark, root, "paper_picks"), q, as_of or max_captured_at(q))
 
 
+def track_picks(spark: SparkSession, root: str) -> DataFrame:
+    """Every pick marked through all poll cycles; written as the new picks table."""
+    q = read_table(spark, root, "option_quotes")
+    cycles = q.select(F.col("intervalTimestamp").alias("at")).distinct()
+    tracked = tables.write_picks(tracking.track_picks(read_table(spark, root, "paper_picks"), q, cycles),
+                                 work_dir(spark, "picks") + "/paper_picks")
+    return tracked.select("pick_id", "marks", "first_marked", "last_marked", "best", "worst", "result")
+
+
+def backtest_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """What the top pick of each earlier cycle earned in four hours."""
+    scores = read_table(spark, root, "score_history").dropDuplicates(["score_id"])
+    return tracking.backtest_ranking(scores, read_table(spark, root, "option_quotes"))
+
+
 def inference_windows(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Fresh quotes whose last forty quotes span at most four hours."""
     q = read_table(spark, root, "option_quotes")
@@ -146,27 +163,31 @@ def fit_ranker(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     return scored.select("source", "score_id", F.when(_predicted(), F.col("fitted_score")).alias("fitted_score"))
 
 
-def score_ranker(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
-    """Score every served candidate with a saved and reloaded ranker, ranked per cycle."""
-    ranker = _fitted_ranker(spark, root, seed)
+def score_ranker(spark: SparkSession, root: str, models: str | None = None, seed: int = 7) -> DataFrame:
+    """Score every served candidate, ranked per cycle.
+
+    The ranker is the one last published in the folder ``models``, or else fitted on earlier cycles.
+    """
+    ranker = load_models(spark, models)[1] if models else _fitted_ranker(spark, root, seed)
     scored = ranker.score(_scores(spark, root).drop("ranking_score"), "ranking_score")
     return rk.rank_recommendations(scored).select(
         "score_id", "cycle_id", "quote_id", "predicted_profit", "predicted_loss",
         "ranking_score", "rank")
 
 
-def _run_models(spark: SparkSession, root: str, seed: int = 7):
-    """Forecaster and ranker fitted on the latest run's examples (one version)."""
-    rows = run_examples(spark, root)
-    fc, rker, _ = retrain_plan(rows, work_dir(spark, "models"), _version("run"), seed=seed)
-    return fc, rker
+def current_models(spark: SparkSession, root: str, models: str | None = None, seed: int = 7) -> tuple[Forecaster, Ranker]:
+    """The models last published in the folder ``models``; without one, the latest run's examples are fitted first."""
+    if models is None:
+        models = work_dir(spark, "models")
+        retrain_plan(run_examples(spark, root), models, _version("run"), seed=seed)
+    return load_models(spark, models)
 
 
-def score_forecasts(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+def score_forecasts(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     """Forecast both moves for every valid 40-step window of the lookback."""
     q = read_table(spark, root, "option_quotes")
     m = read_table(spark, root, "moment_totals")
-    fc, _ = _run_models(spark, root, seed)
+    fc, _ = current_models(spark, root, models)
     rows = plan.windowed_slice(q, m, max_captured_at(q))
     rows = rows.where((F.col("rn") >= WINDOW_STEPS) & all_steps_valid(F.col("vectors")))
     from chainline.functions.features import option_type_code, ticker_code
@@ -177,12 +198,12 @@ def score_forecasts(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     return fc.predict(rows).select("quote_id", "pred_profit", "pred_loss")
 
 
-def recommend(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+def recommend(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     """Score the fresh cycle, rank it and store its top pick; the ranked list."""
     q = read_table(spark, root, "option_quotes")
     m = read_table(spark, root, "moment_totals")
     as_of = max_captured_at(q)
-    fc, rker = _run_models(spark, root, seed)
+    fc, rker = current_models(spark, root, models)
     ranked, pick = rec.recommend(q, m, as_of, fc, rker, cycle_id=int(as_of.timestamp()))
     tables.append_picks(pick, work_dir(spark, "picks") + "/paper_picks")
     return ranked.select("cycle_id", "rank", "quote_id", "predicted_profit", "predicted_loss",

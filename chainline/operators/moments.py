@@ -239,3 +239,21 @@ def latest_vectors(quotes: DataFrame, moments: DataFrame) -> DataFrame:
     stat_cols = [f"{k}{i}" for i in range(len(STAT_FEATURES)) for k in ("m", "d", "n")]
     return (quotes.join(F.broadcast(wide), GROUP, "left")
             .withColumn("normalizedData", normalized_vector()).drop(*stat_cols))
+
+
+def feature_drift(quotes: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Per UTC day, group and feature: how the scaled values of open-market quotes are spread.
+
+    Without drift their mean is near 0 and their deviation near 1.  Values that had no
+    statistics to scale them by, nulls and NaN are left out.
+    """
+    rows = drop_replays(quotes)
+    scaled = (rows.where(~F.col("maskWhenTraining"))
+              .join(point_in_time_table(quotes, stored), [*GROUP, "captured_at"])
+              .withColumn("_vector", normalized_vector()))
+    wide = scaled.select(F.to_date("captured_at").alias("day"), *GROUP, *(
+        F.when(F.col(f"n{i}") > 0, F.get("_vector", F.lit(i))).alias(name) for i, name in enumerate(STAT_FEATURES)))
+    return (wide.unpivot(["day", *GROUP], STAT_FEATURES, "feature", "value").where(_valid(F.col("value")))
+            .groupBy("day", *GROUP, "feature")
+            .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"),
+                 F.min("value").alias("lowest"), F.max("value").alias("highest")))
