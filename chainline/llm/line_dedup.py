@@ -1,13 +1,17 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Each distinct line gets a MinHash signature of its character shingles.  Lines
-that agree in a band of it are candidates, their shingle sets are compared in
-full, and linked lines form components, of which one line stays.  All of it is
-column expressions, joins and sums.
+Each distinct line gets a MinHash signature of its character shingles.  Lines that
+agree in a band of it share a bucket.  A first pass links lines with one line of each
+of their buckets, which settles large families cheaply; a second one compares all
+lines of a bucket that are still apart, in blocks.  What looks similar is confirmed
+on the full shingle sets, and linked lines form components, of which one line stays.
+All of it is column expressions, joins and sums.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +19,39 @@ from chainline.llm.components import connected_components
 from chainline.llm.storage import store
 from chainline.llm.words import document_key
 
-#: A shingle is the ten characters from the start of a word, or from any place further inside a
-#: long one, as in scripts without spaces.
-SHINGLE = r"(?:(?<!\S)|(?<=\S{12}))(?=(\S.{0,9}))"
+#: Characters of a shingle; one starts at every character that has as many from it on.
+SHINGLE_CHARS = 10
+#: A line is cut into segments, in which 64 shingles start each, so that finding the n-th character stays cheap.
+SEGMENT = r"(?s)(?=(\A.{1,9}\z|.{10,73})).{1,64}"
+
+#: Bands and the signature values in each: lines of similarity 0.8 share a band in 99.7 of 100 cases.
+BANDS, BAND_VALUES = 8, 3
+#: Values of which four low bits are kept; similar lines hardly ever agree in this many fewer than expected.
+SHORT_VALUES, MARGIN = 16, 5
+
+#: Lines of a bucket that are compared in one place.
+BLOCK_LINES = 1000
+
+
+def segments(line: Column) -> Column:
+    """The line's segments; a line shorter than a shingle is one."""
+    return F.regexp_extract_all(line, F.lit(SEGMENT), F.lit(1))
+
 
-#: Bands and the signature values in each: lines of similarity 0.8 share a band in 98.6 of 100 cases.
-BANDS, BAND_VALUES = 6, 3
+def shingle_starts(segment: Column) -> Column:
+    """Where shingles start in a segment, counted from 1."""
+    return F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(segment) - (SHINGLE_CHARS - 1)))
 
 
-def shingles(line: Column) -> Column:
-    """The line's shingles, in order and with repeats."""
-    return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
+def shingle_hash(segment: Column, start: Column) -> Column:
+    """The hash of the shingle that starts there."""
+    return F.xxhash64(F.substring(segment, start, F.lit(SHINGLE_CHARS)))
+
+
+def shingle_set(line: Column) -> Column:
+    """The hashes of the line's distinct shingles."""
+    return F.array_distinct(F.flatten(F.transform(
+        segments(line), lambda segment: F.transform(shingle_starts(segment), lambda start: shingle_hash(segment, start)))))
 
 
 def document_lines(documents: DataFrame, min_chars: int) -> DataFrame:
@@ -36,38 +62,79 @@ def document_lines(documents: DataFrame, min_chars: int) -> DataFrame:
 
 
 def signed_lines(lines: DataFrame) -> DataFrame:
-    """A key for each band of each distinct line's signature: ``line_id, bands``.
+    """Each distinct line's signature: ``line_id, bits, bands``, with low bits of its values and a key for each band.
 
     A signature value is the shingle hash that is nearest to a fixed number in its
     leading bits.  Two sets agree in it as often as they are similar, and finding it
     takes one bit operation and one minimum.
     """
     value = lambda k: F.min(F.col("_hash").bitwiseXOR(F.xxhash64(F.lit(k)))).alias(f"_v{k}")
-    return (lines.select("line_id", F.explode(shingles(F.col("line"))).alias("_shingle"))
-            .select("line_id", F.xxhash64("_shingle").alias("_hash"))
+    low = [F.shiftleft(F.col(f"_v{k}").bitwiseAND(F.lit(15)), 4 * k) for k in range(SHORT_VALUES)]
+    return (lines.select("line_id", F.explode(segments(F.col("line"))).alias("_segment"))
+            .select("line_id", "_segment", F.explode(shingle_starts(F.col("_segment"))).alias("_start"))
+            .select("line_id", shingle_hash(F.col("_segment"), F.col("_start")).alias("_hash"))
             .groupBy("line_id").agg(*map(value, range(BANDS * BAND_VALUES)))
-            .select("line_id", F.array(*(
+            .select("line_id", reduce(Column.bitwiseOR, low).alias("bits"), F.array(*(
                 F.xxhash64(F.lit(band), *(f"_v{band * BAND_VALUES + i}" for i in range(BAND_VALUES)))
                 for band in range(BANDS))).alias("bands")))
 
 
-def similar_lines(lines: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a, b`` between lines: each line with the first line of each of its buckets, if similar enough."""
-    buckets = signed.select("line_id", F.explode("bands").alias("band"))
-    firsts = (buckets.groupBy("band").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
-              .where("first < last").select("band", "first"))
-    pairs = store(buckets.join(firsts, "band").where("line_id > first")
-                  .select(F.col("line_id").alias("a"), F.col("first").alias("b")).distinct(), "line-pairs")
+def looks_similar(one: Column, other: Column, similarity: float) -> Column:
+    """Whether two lines' low bits agree about as often as those of similar lines do."""
+    differ = one.bitwiseXOR(other)
+    differ = differ.bitwiseOR(F.shiftrightunsigned(differ, 2))
+    differ = differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(F.lit(0x1111111111111111))
+    expected = SHORT_VALUES * (similarity + (1 - similarity) / 16)
+    return SHORT_VALUES - F.bit_count(differ) >= expected - MARGIN
+
+
+def pairs_with_one(signed: DataFrame, similarity: float) -> DataFrame:
+    """Likely links ``a, b`` of each line with one line of each of its buckets, a different one from bucket to bucket."""
+    buckets = signed.select("line_id", "bits", F.explode("bands").alias("band"))
+    order = F.col("line_id").bitwiseXOR(F.col("band"))
+    ones = (buckets.groupBy("band").agg(F.min(F.struct(order.alias("order"), "line_id", "bits")).alias("_one"), F.count("*").alias("_lines"))
+            .where("_lines > 1").select("band", F.col("_one.line_id").alias("b"), F.col("_one.bits").alias("_bits")))
+    return (buckets.join(ones, "band").where((F.col("line_id") != F.col("b")) & looks_similar(F.col("bits"), F.col("_bits"), similarity))
+            .select(F.greatest("line_id", "b").alias("a"), F.least("line_id", "b").alias("b")).distinct())
+
+
+def pairs_apart(signed: DataFrame, similarity: float) -> DataFrame:
+    """Likely links ``a, b`` between all lines that share a bucket but not a ``part``."""
+    buckets = signed.select("line_id", "part", "bits", F.explode("bands").alias("band"))
+    mixed = (buckets.groupBy("band").agg(F.count("*").alias("_lines"), F.min("part").alias("_one"), F.max("part").alias("_other"))
+             .where("_one < _other").select("band", F.ceil(F.col("_lines") / BLOCK_LINES).alias("_blocks")))
+    placed = buckets.join(mixed, "band").withColumn("_block", F.pmod(F.xxhash64("line_id"), F.col("_blocks")))
+    # every two blocks of a bucket meet once, and each meets itself
+    one = placed.select("band", F.col("_block").alias("low"), F.explode(F.sequence("_block", F.col("_blocks") - 1)).alias("high"),
+                        F.col("line_id").alias("a"), F.col("part").alias("_part_a"), F.col("bits").alias("_bits_a"))
+    other = placed.select("band", F.explode(F.sequence(F.lit(0).cast("long"), "_block")).alias("low"), F.col("_block").alias("high"),
+                          F.col("line_id").alias("b"), F.col("part").alias("_part_b"), F.col("bits").alias("_bits_b"))
+    meets = [one[name] == other[name] for name in ("band", "low", "high")]
+    wanted = ((one["_part_a"] != other["_part_b"]) & ((one["low"] < other["high"]) | (one["a"] > other["b"]))
+              & looks_similar(one["_bits_a"], other["_bits_b"], similarity))
+    return one.join(other, [*meets, wanted]).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def confirmed_pairs(lines: DataFrame, likely: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a, b`` whose full shingle sets are similar enough."""
+    pairs = store(likely, "line-pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    hashes = F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s)))
-    sets = store(lines.select("line_id", "line").join(named, "line_id", "left_semi").distinct()
-                 .select("line_id", hashes.alias("set")), "line-sets")
+    sets = store(lines.select("line_id", "line").join(named, "line_id", "left_semi").dropDuplicates(["line_id"])
+                 .select("line_id", shingle_set(F.col("line")).alias("set")), "line-sets")
     side = lambda name: sets.select(F.col("line_id").alias(name), F.col("set").alias(f"_{name}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .select("a", "b", F.size(F.array_intersect("_a", "_b")).alias("_shared"), (F.size("_a") + F.size("_b")).alias("_sizes"))
             .where(F.col("_shared") >= similarity * (F.col("_sizes") - F.col("_shared"))).select("a", "b"))
 
 
+def similar_lines(lines: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` that join all lines which share a bucket and are similar enough."""
+    first = store(confirmed_pairs(lines, pairs_with_one(signed, similarity), similarity), "line-links")
+    joined = connected_components(first).withColumnRenamed("node", "line_id")
+    apart = signed.join(joined, "line_id", "left").withColumn("part", F.coalesce("component", "line_id"))
+    return first.unionByName(confirmed_pairs(lines, pairs_apart(apart, similarity), similarity))
+
+
 def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_chars: int = 16) -> DataFrame:
     """``documents`` with each repeated line kept only where it comes first, by ``doc_id`` and line.
 

@@ -247,6 +247,36 @@ def test_repeated_lines_stay_once(spark):
         (1, rows[0][1], 0), (2, "short", 2), (3, "", 0), (4, "", 0), (5, "", 1), (5, "", 1)]
 
 
+def test_all_lines_of_a_bucket_are_compared(spark):
+    rng = random.Random(11)
+    lines = []
+    for _ in range(6):
+        template = made_up_text(rng, 45)
+        for _ in range(12):
+            copy = list(template)
+            for at in rng.sample(range(len(copy)), rng.randint(1, 3)):
+                copy[at] = "#"
+            lines.append("".join(copy))
+    df = line_dedup.document_lines(documents(spark, [(i, line, "en", "a") for i, line in enumerate(lines)]), 16)
+    signed = line_dedup.signed_lines(df).withColumn("bands", F.array(F.lit(1).cast("long")))
+    names = {r.line: r.line_id for r in df.collect()}
+    sets = {names[line]: {line[i:i + 10] for i in range(len(line) - 9)} for line in lines}
+    similar = [(a, b) for a in sets for b in sets if a > b and len(sets[a] & sets[b]) >= 0.9 * len(sets[a] | sets[b])]
+    assert 0 < len(similar) < 6 * 66
+    components = lambda links: {(r.node, r.component) for r in connected_components(
+        spark.createDataFrame(links, "a long, b long")).collect()}
+    found = [tuple(r) for r in line_dedup.similar_lines(df, signed, 0.9).collect()]
+    assert set(found) <= set(similar) and components(found) == components(similar)
+
+
+def test_every_character_of_a_line_counts(spark):
+    typo = "somewhere between mountains travellers discovered forgotten villages surrounded by beautiful meadows yesterday"
+    rows = [(1, typo, "en", "a"), (2, typo.replace("forgotten", "forgottin"), "en", "a"),
+            (3, "abcdefghijklmnopqrstuvwx", "en", "a"), (4, "0123456789klmnopqrstuvwx", "en", "a"), (5, "abcdefghij++mnopqrstuvwx", "en", "a")]
+    got = line_dedup.drop_repeated_lines(documents(spark, rows)).collect()
+    assert {r.doc_id for r in got if r.lines_dropped} == {2}
+
+
 # --- near duplicates ---
 
 def shingles(text):
