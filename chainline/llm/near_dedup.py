@@ -1,7 +1,7 @@
 """Find near-duplicate documents by b-bit MinHash.
 
 A document is the set of its five-word shingles.  128 minima of that set under
-random orders make its signature: seven at a time they give the keys of 18 bands,
+random orders make its signature: a few at a time they give the keys of bands,
 and four low bits of each are kept, packed into 64 bytes.  Documents that share a
 band are compared by counting equal bits, corrected for those that agree by chance,
 and what looks similar is confirmed on the full sets.
@@ -30,7 +30,8 @@ from chainline.llm.workers import find_package, vectorised
 SHINGLE_WORDS = 5
 MINIMA, LOW_BITS = 128, 4
 FINE_MINIMA, FINE_LOW_BITS = 1024, 1
-BANDS, BAND_VALUES = 18, 7
+#: Most minima in a band, and the part of just similar enough pairs that must share one.
+BAND_VALUES, FOUND = 7, 0.998
 
 #: Documents of a bucket that are compared in one place.
 BLOCK_ROWS = 1000
@@ -101,7 +102,16 @@ def _full_sets(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"shingles": [s.view(np.int64) for s in sets], "bits": fine})
 
 
-def _signatures(texts: pd.Series) -> pd.DataFrame:
+def band_shape(percent: int) -> tuple[int, int]:
+    """How many bands, and minima in each, find nearly all pairs of that similarity."""
+    for values in range(BAND_VALUES, 1, -1):
+        bands = MINIMA // values
+        if 1 - (1 - (percent / 100)**values)**bands >= FOUND:
+            return bands, values
+    return MINIMA, 1
+
+
+def _signatures(texts: pd.Series, bands: int, values: int) -> pd.DataFrame:
     rows = []
     for text in texts:
         shingles = shingle_set(text)
@@ -110,8 +120,8 @@ def _signatures(texts: pd.Series) -> pd.DataFrame:
             continue
         least = minima(shingles)
         low = (least & np.uint32(15)).astype(np.uint8)
-        keys = least[:BANDS * BAND_VALUES].reshape(BANDS, BAND_VALUES) * _BAND_FACTORS
-        keys = _mixed(keys.sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+        keys = least[:bands * values].reshape(bands, values) * _BAND_FACTORS[:values]
+        keys = _mixed(keys.sum(axis=1, dtype=np.uint64) + np.arange(bands, dtype=np.uint64))
         identity = hashlib.blake2b(shingles.tobytes(), digest_size=8).digest()
         rows.append((len(shingles), int.from_bytes(identity, "little", signed=True), (low[::2] << 4 | low[1::2]).tobytes(),
                      keys.view(np.int64)))
@@ -253,8 +263,9 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     A null text, or one without words, has no shingles and stands alone.  ``document``
     is the same for rows with equal id and text.
     """
+    bands, values = band_shape(percent)
     signed = store(documents.select("doc_id", "text", document_key().alias("document"))
-                   .withColumn("_of", vectorised(_signatures, SIGNATURE_TYPE)("text"))
+                   .withColumn("_of", vectorised(lambda texts: _signatures(texts, bands, values), SIGNATURE_TYPE)("text"))
                    .select("doc_id", "document", "_of.*"), "signatures")
     sets = store(signed.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.min("document").alias("document"), F.first("bits").alias("bits"),

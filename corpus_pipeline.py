@@ -31,8 +31,8 @@ def keep_lines_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; of exactly repeated rows one stays."""
-    return _only(docs, near_duplicates(docs)).distinct()
+    """One document of each group that shares 80 percent of its shingles or more; of exactly repeated rows one stays."""
+    return _only(docs, near_duplicates(docs, percent=80)).distinct()
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

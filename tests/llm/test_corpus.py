@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from chainline.llm import languages, line_dedup, main_text, mixing, near_dedup, pii, quality, sentencepieces, url_rules, vector_dedup
 from chainline.llm.components import connected_components
 
@@ -306,6 +307,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r.n_shingles == len(sets[i]) and r.kept == (label[i] == i) for i, r in got.items())
 
 
+def test_pipeline_drops_documents_that_share_four_fifths(spark):
+    words = made_up_text(random.Random(12), 300).split()
+    close = [*words[:130], "new", *words[131:160], "new", *words[161:190], "new", *words[191:220], "new", *words[221:250], "new", *words[251:]]
+    rows = [(1, " ".join(words), "en", "a"), (2, " ".join(close), "en", "a")]
+    shared, union = (len(f(shingles(rows[0][1]), shingles(rows[1][1]))) for f in (set.intersection, set.union))
+    assert 0.8 <= shared / union < 0.85
+    assert corpus_pipeline.keep_one_of_each_group(spark, documents(spark, rows), "").count() == 1
+    for percent in (80, 85, 90):
+        bands, values = near_dedup.band_shape(percent)
+        assert bands * values <= near_dedup.MINIMA and (1 - (percent / 100)**values)**bands < 0.002
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     assert near_dedup.near_duplicates(empty).count() == 0
