@@ -81,7 +81,8 @@ def schedule(targets: DataFrame, total: float, block_words: int) -> DataFrame:
     dealt = (points.join(cells, "_cell")
              .where("_point >= _from AND _point < _to")
              .withColumn("_part", F.floor(F.col("slot") / max(1, math.isqrt(slots)))))
-    ranked = with_running_total(dealt, ["source", "source_size", "target", "_needed"], "_part", ["slot"],
+    # a struct is never null, so slots without a source are numbered like all others
+    ranked = with_running_total(dealt.withColumn("_source", F.struct("source")), ["_source", "source_size", "target", "_needed"], "_part", ["slot"],
                                 F.lit(1), "_rank")
     # The points leave a source a few slots above or below its target; the end of the mix settles that.
     counts = ranked.groupBy("source").agg(F.count("*").alias("_dealt"))

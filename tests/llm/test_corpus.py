@@ -102,6 +102,13 @@ def test_mix_of_nothing(spark):
     assert mixing.mix_sources(documents(spark, [])).count() == 0
 
 
+def test_slots_without_a_source_are_spread_over_the_mix(spark):
+    targets = spark.createDataFrame([("a", 1000, 1500.0), (None, 1000, 1500.0)], "source string, source_size long, target double")
+    slots = sorted(r.slot for r in mixing.schedule(targets, 3000.0, 10).where("source IS NULL").collect())
+    assert len(slots) == 150
+    assert all(abs(slot - 2 * n) <= 6 for n, slot in enumerate(slots))
+
+
 # --- languages ---
 
 def test_languages_of_held_out_and_switching_text(spark):
