@@ -31,7 +31,9 @@ _IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _PERSONAL_URL = re.compile(r"(?:[^\s/?#@<>\"']{1,200}@[^\s/?#<>\"']+|[^\s/?#<>\"']+/(?:~|users?/|profiles?/)[^\s/?#<>\"']+)")
-_IDENTIFIER = re.compile(r"(?:[ _](?:no\.?|number|id|key))?\s{0,3}[:=#]\s{0,3}[\"']?([A-Za-z0-9][A-Za-z0-9_-]{5,127})")
+#: A value ends at white space, a quote, a bracket or a separator; closing punctuation is no part of it.
+_IDENTIFIER = re.compile(r"(?:[ _](?:no\.?|number|id|key))?\s{0,3}[:=#]\s{0,3}[\"']?"
+                         r"([A-Za-z0-9+/][A-Za-z0-9_+/=.~:!?@#$%^*-]{4,}[A-Za-z0-9_+/=~@#$%^*-])")
 
 SPANS_TYPE = ("n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, "
               "n_address long, n_account long")

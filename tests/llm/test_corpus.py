@@ -57,6 +57,14 @@ def test_identifier_and_address_spans():
         ("account", "a1b2c3d4e5"), ("address", "ann:pw@host.example")]
 
 
+def test_account_values_reach_to_their_end():
+    # keys and tokens are made up for this test
+    values = ["a1b2" * 60, "Zm9v+YmFy/MTIz4DU2Nzg5MA==", "/9j4AAQ1234+x/7=", "eyJhbGci0.eyJzdWIi1234.c2ln-bmF0_dXJl"]
+    for value in values:
+        for text in (f'secret = "{value}", next', f"The token: {value}. More", f"api_key={value}&page=2"):
+            assert [text[start:end] for start, end, kind in pii.find_spans(text) if kind == "account"] == [value]
+
+
 def test_personal_data_of_null_and_empty_text(spark):
     df = documents(spark, [(1, None, None, None), (2, "", "en", "a")]).select(pii.personal_data(F.col("text")).alias("f"))
     empty = hashlib.sha256(b"").hexdigest()
