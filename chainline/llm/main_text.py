@@ -1,10 +1,11 @@
 """Extract the main text of web pages.
 
-Markup tells most of a page apart: an ``article`` or ``main`` element is the main
-text, while menus, footers, adverts, forms, comments and the like are not.  What
-no markup explains is judged against the other pages of its host.  In a suffix
-array of all their words, text that pages share stands together, so a run of words
-that starts as one on another page does is boilerplate, and unique runs are kept.
+Markup tells menus, footers, adverts, forms, comments and the like apart.  All other
+text, that of ``article`` and ``main`` elements too, is judged against the other pages
+of its host.  In a suffix array of all their words, text that pages share stands
+together, so a long run of words that starts as one in many different texts does is
+boilerplate.  A passage too long for that is an article published again: it stays in
+one of the texts.
 
 The suffix array is never in one place: only suffixes that share their first words
 need to meet, so suffixes are grouped by host and those words, however many pages
@@ -15,8 +16,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,13 @@ from chainline.llm.storage import store
 from chainline.llm.url_rules import url_parts
 from chainline.llm.workers import vectorised
 
-#: Words that a run must share with another page of the host to count as boilerplate.
-SHARED_WORDS = 6
+#: Words of a run, and the different texts of a host that must have it: at least so many, and such a part of all.
+SHARED_WORDS = 10
+SHARED_TEXTS, SHARED_PART = 3, 0.001
+#: A shared passage of this many words is an article rather than a notice.
+ARTICLE_WORDS = 50
+
+_FACTORS = np.random.default_rng(21).integers(1, 2**62, SHARED_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -45,11 +52,25 @@ _ASIDE_NAMES = re.compile(
     r"related|share|sidebar|social|sponsored|subscribe|toolbar|widget)(?![a-z])", re.I)
 
 
+def _holds_main(tags: Sequence[re.Match], at: int) -> bool:
+    """Whether the element that opens at this tag is or contains an ``article`` or ``main``."""
+    name, depth = tags[at][3].lower(), 0
+    for tag in tags[at:]:
+        other = (tag[3] or "").lower()
+        if other in _MAIN and not tag[2]:
+            return True
+        if other == name:
+            depth += -1 if tag[2] else 1
+            if not depth:
+                return False
+    return False
+
+
 def split_page(page: str) -> Iterator[tuple[bool, str]]:
     """The blocks of a page that may be main text, each with whether markup declares it so.
 
     White space within a block becomes one space.  An element left out by its name or
-    attributes takes all it contains along.  A tag cut off at the page's end is markup.
+    attributes takes all it contains along, but attributes never take an ``article`` or ``main``.  A tag cut off at the page's end is markup.
     """
     text: list[str] = []
     main: list[str] = []
@@ -61,7 +82,8 @@ def split_page(page: str) -> Iterator[tuple[bool, str]]:
         if words:
             yield bool(main), words
 
-    for tag in _MARKUP.finditer(page):
+    tags = list(_MARKUP.finditer(page))
+    for place, tag in enumerate(tags):
         if not aside:
             text.append(page[at:tag.start()])
         at = tag.end()
@@ -76,7 +98,8 @@ def split_page(page: str) -> Iterator[tuple[bool, str]]:
         if name in _INLINE and not tag[4]:
             continue
         leaves = not closing and name not in _VOID and (
-            name in _ASIDE or name == "header" and not main or bool(tag[4]) and _ASIDE_NAMES.search(tag[4]) is not None)
+            name in _ASIDE or name == "header" and not main or bool(tag[4]) and _ASIDE_NAMES.search(tag[4]) is not None
+            and not _holds_main(tags, place))
         if name not in _INLINE or leaves:
             yield from block()
         if leaves and name not in ("body", "html"):
@@ -91,17 +114,44 @@ def split_page(page: str) -> Iterator[tuple[bool, str]]:
     yield from block()
 
 
-def shared_starts(block: str) -> list[str]:
-    """For each word of a block the words from it on that another page must share, up to the block's end."""
-    words = block.split()
-    return [" ".join(words[i:i + SHARED_WORDS]) for i in range(max(1, len(words) - SHARED_WORDS + 1))]
+def run_keys(text: str, declared: bool) -> np.ndarray:
+    """A key for the run of words that starts at each word.
+
+    A shorter text is one run, unless markup declares it main text.
+    """
+    words = text.split()
+    if declared and len(words) < SHARED_WORDS:
+        return np.zeros(0, dtype=np.int64)
+    hashes = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
+    span = min(SHARED_WORDS, len(words))
+    keys = np.full(len(words) - span + 1, span, dtype=np.uint64)
+    for k in range(span):
+        keys += (hashes[k:len(words) - span + 1 + k] ^ hashes[k:len(words) - span + 1 + k] >> np.uint64(31)) * _FACTORS[k]
+    return keys.view(np.int64)
 
 
-def unique_runs(block: str, starts: Iterable[int]) -> str:
-    """A block without the words that shared runs cover; ``starts`` are the places where those begin."""
-    words = block.split()
-    covered = {at for start in starts for at in range(start, start + SHARED_WORDS)}
-    return " ".join(word for at, word in enumerate(words) if at not in covered)
+def _page_keys(parts: Sequence[dict]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, dtype=np.int64), *(run_keys(part["text"], part["declared"]) for part in parts)])
+
+
+def without_shared(text: str, shared: dict[int, bool]) -> str:
+    """A text without the words that shared runs cover.
+
+    ``shared`` has the places where those begin, and whether this text is the one that
+    keeps the run if it belongs to a passage as long as an article.
+    """
+    words = text.split()
+    covered, own = np.zeros(len(words) + 2, dtype=bool), np.zeros(len(words), dtype=bool)
+    for start, keeps in shared.items():
+        covered[start + 1:min(start + SHARED_WORDS, len(words)) + 1] = True
+        if keeps:
+            own[start:start + SHARED_WORDS] = True
+    edges = np.flatnonzero(covered[1:] != covered[:-1])
+    gone = covered[1:-1].copy()
+    for start, end in zip(edges[::2], edges[1::2]):
+        if end - start >= ARTICLE_WORDS:
+            gone[start:end] &= ~own[start:end]
+    return " ".join(word for word, left_out in zip(words, gone) if not left_out)
 
 
 def _parts(pages: pd.Series) -> pd.Series:
@@ -120,42 +170,44 @@ def _parts(pages: pd.Series) -> pd.Series:
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for each row of ``pages``.
 
-    The text is what ``article`` and ``main`` elements hold, and of blocks that no
-    markup explains the runs of words that no other page of the host has.  A null or
-    empty page has an empty text.  Pages without a host in their URL count as one
-    host; exact repeats of a row count as one page.
+    The text is what markup does not exclude, less the runs of words that many different
+    texts of the host share.  A null or empty page has an empty text.  Pages without a
+    host in their URL count as one host; pages of a host with equal text count as one.
     """
     host, _ = url_parts(F.col("url"))
     parsed = store(pages.select(
-        "page_id", "url", host.alias("_host"), F.xxhash64("page_id", "url", "html").alias("_page"),
-        vectorised(_parts, "array<struct<declared: boolean, text: string>>")("html").alias("_parts")), "page-parts")
-    explained = F.forall("_parts", lambda part: part["declared"])
-    declared = parsed.where(explained).withColumn("text", F.array_join(F.col("_parts.text"), " "))
-
-    unexplained = parsed.where(~explained)
-    suffixes = (unexplained.select("_host", "_page", F.posexplode("_parts").alias("_part", "_block"))
-                .where(~F.col("_block.declared"))
-                .select("_host", "_page", "_part", F.posexplode(
-                    vectorised(lambda blocks: blocks.map(shared_starts), "array<string>")("_block.text"))
-                    .alias("_at", "_start"))
-                .withColumn("_start", F.xxhash64("_start")))
-    shared = (suffixes.groupBy("_host", "_start").agg(F.min("_page").alias("_first"), F.max("_page").alias("_last"))
-              .where("_first < _last").select("_host", "_start"))
-    covered = (suffixes.join(shared, ["_host", "_start"], "left_semi").distinct()
-               .groupBy("_page").agg(F.collect_list(F.struct("_part", "_at")).alias("_covered")))
-
-    def keep(parts: pd.Series, covered: pd.Series) -> pd.Series:
+        "page_id", "url", F.xxhash64(host).alias("_host"), F.monotonically_increasing_id().alias("_row"),
+        vectorised(_parts, "array<struct<declared: boolean, text: string>>")("html").alias("_parts"))
+        .withColumn("_text", F.xxhash64("_host", "_parts")), "page-parts")
+    copied = parsed.groupBy("_text").agg(F.min("_row").alias("_first"), F.count("*").alias("_pages")).where("_pages > 1")
+    again = store(parsed.select("_text", "_row").join(copied, "_text").where("_row > _first").select("_row"), "repeated-pages")
+    texts = parsed.join(again, "_row", "left_anti")
+
+    keys = vectorised(lambda pages: pages.map(_page_keys), "array<long>")("_parts")
+    distinct_keys = vectorised(lambda pages: pages.map(lambda parts: np.unique(_page_keys(parts))), "array<long>")("_parts")
+    enough = texts.groupBy("_host").agg(F.greatest(F.lit(SHARED_TEXTS), F.ceil(F.count("*") * SHARED_PART)).alias("_enough"))
+    shared = store(texts.select("_host", "_text", F.explode(distinct_keys).alias("_key"))
+                   .groupBy("_host", "_key").agg(F.count("*").alias("_texts"), F.min("_text").alias("_keeper"))
+                   .where(F.col("_texts") >= SHARED_TEXTS).join(enough, "_host").where("_texts >= _enough")
+                   .select("_host", "_key", "_keeper"), "shared-runs")
+    covered = store(texts.select("_host", "_text", F.posexplode(keys).alias("_at", "_key")).join(shared, ["_host", "_key"])
+                    .groupBy("_text").agg(F.collect_list(F.struct("_at", (F.col("_text") == F.col("_keeper")).alias("_keeps")))
+                                          .alias("_covered")), "covered-words")
+
+    def keep(pages: pd.Series, covered: pd.Series) -> pd.Series:
         texts = []
-        for blocks, starts in zip(parts, covered):
-            by_part: dict[int, list[int]] = {}
-            for start in starts if starts is not None else ():
-                by_part.setdefault(start["_part"], []).append(start["_at"])
-            kept = (block["text"] if block["declared"] else unique_runs(block["text"], by_part.get(i, ()))
-                    for i, block in enumerate(blocks))
+        for parts, runs in zip(pages, covered):
+            kept = [part["text"] for part in parts]
+            if runs is not None:
+                places, first = {run["_at"]: run["_keeps"] for run in runs}, 0
+                for i, part in enumerate(parts):
+                    count = len(part["text"].split())
+                    starts = 0 if part["declared"] and count < SHARED_WORDS else max(1, count - SHARED_WORDS + 1)
+                    here = {at: places[first + at] for at in range(starts) if first + at in places}
+                    kept[i] = without_shared(part["text"], here) if here else part["text"]
+                    first += starts
             texts.append(" ".join(filter(None, kept)))
         return pd.Series(texts, dtype=object)
 
-    judged = (unexplained.join(covered, "_page", "left")
-              .withColumn("text", vectorised(keep, "string")("_parts", "_covered")))
-    columns = ["page_id", "url", "text", F.length("text").cast("long").alias("n_chars")]
-    return declared.select(*columns).unionByName(judged.select(*columns))
+    return (parsed.join(covered, "_text", "left").withColumn("text", vectorised(keep, "string")("_parts", "_covered"))
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))

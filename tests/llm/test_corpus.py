@@ -248,6 +248,22 @@ def test_main_text_keeps_articles_and_unique_runs(spark):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+def test_notices_go_and_repeated_articles_stay(spark):
+    rng = random.Random(13)
+    notice = "Get our weekly letter with the best stories of the town today"
+    own = [made_up_text(rng, 30) for _ in range(4)]
+    story = made_up_text(rng, 80)
+    rows = [(i, f"http://h/{i}", f"<article><p>{text[:90]}</p><p>{notice}</p><p>{text[90:]}</p></article>") for i, text in enumerate(own)]
+    rows += [(10 + i, f"http://h/copy{i}", f"<div>{story}</div>") for i in range(4)]
+    rows += [(20 + i, f"http://g/version{i}", f"<div>{story} version{i}</div>") for i in range(3)]
+    rows += [(30, "http://f/1", "<div class='content-sidebar-wrap'><article class='post has-comments'>Kept</article></div><div class='sidebar'>Gone</div>")]
+    got = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i].replace(" ", "") for i in range(4)] == [text.replace(" ", "") for text in own]
+    assert all(got[10 + i] == story for i in range(4))
+    assert sorted(got[20 + i].startswith(story) for i in range(3)) == [False, False, True]
+    assert got[30] == "Kept"
+
+
 # --- lines ---
 
 def test_repeated_lines_stay_once(spark):
