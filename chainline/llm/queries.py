@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainline.catalog import read_table
+from chainline.llm import chunk_tokens
+from chainline.llm.centroids import cluster_vectors
 from chainline.llm.languages import fit_field, language, training_sample
 from chainline.llm.line_dedup import drop_repeated_lines
 from chainline.llm.main_text import main_text
@@ -81,3 +83,18 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def vector_groups(spark: SparkSession, root: str) -> DataFrame:
     """Links of cosine 0.9 or more between all embeddings, and the group of each."""
     return vector_links(read_table(spark, root, "embeddings"))
+
+
+def chunk_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Number of word-piece ids of every document, with digests of the ids and of the text they decode to."""
+    documents = read_table(spark, root, "documents")
+    return (documents.select("doc_id", chunk_tokens.round_trip_digest(F.col("text"), chunk_tokens.read_model()).alias("tokens"))
+            .select("doc_id", "tokens.*"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding, its squared distance from the centroid, and the sums of these distances."""
+    assigned, clusters = cluster_vectors(read_table(spark, root, "embeddings"))
+    # one row for each of the 40 clusters
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
