@@ -844,7 +844,7 @@ projected AS (SELECT DISTINCT ON (quote_id) * FROM masked)"""
 PROJECT_QUOTE = _PROJECTED + f"""
 SELECT quote_id, {_KEY}, intervalTimestamp, optionPrice, volume, hoursToExpiration,
        underlyingPrice, underlyingVolume, maskWhenTraining
-FROM projected"""
+FROM masked"""
 
 STREAM_QUOTES = _PROJECTED + f"""
 SELECT quote_id, {_KEY}, intervalTimestamp, captured_at, optionPrice, maskWhenTraining

@@ -35,9 +35,11 @@ def _open_group_rows(quotes: DataFrame) -> Column:
             & F.col("optionType").isNotNull() & (F.col("optionType") != ""))
 
 
-def feature_moments(quotes: DataFrame, distinct: bool = True) -> DataFrame:
+def feature_moments(quotes: DataFrame, distinct: bool = True, by: tuple[str, ...] = ()) -> DataFrame:
     """Long-form moments of the ten statistics features over open-market quotes.
 
+    ``by`` names further columns that tell groups apart.
+
     Null and NaN values are skipped.  ``unpivot`` turns each quote into ten
     (feature, value) rows; the group-by is partially aggregated before the
     shuffle, so only a handful of rows per group cross the network.
@@ -45,15 +47,23 @@ def feature_moments(quotes: DataFrame, distinct: bool = True) -> DataFrame:
     rows = drop_replays(quotes) if distinct else quotes
     rows = rows.where(_open_group_rows(rows))
     vals = stat_feature_values()
-    wide = rows.select(*GROUP, *[v.alias(n) for n, v in zip(STAT_FEATURES, vals)])
-    long = wide.unpivot(GROUP, STAT_FEATURES, "feature", "value")
+    wide = rows.select(*GROUP, *by, *[v.alias(n) for n, v in zip(STAT_FEATURES, vals)])
+    long = wide.unpivot([*GROUP, *by], STAT_FEATURES, "feature", "value")
     return (long.where(_valid(F.col("value")))
-            .groupBy(*GROUP, "feature")
+            .groupBy(*GROUP, "feature", *by)
             .agg(F.count(F.lit(1)).alias("count"),
                  F.sum("value").alias("sum"),
                  F.sum(F.col("value") * F.col("value")).alias("sum_sq")))
 
 
+def daily_moments(quotes: DataFrame) -> DataFrame:
+    """Moments of distinct quotes for each UTC ``day`` of capture.
+
+    Added up over the days before a lookback, they replace the quotes of these days.
+    """
+    return feature_moments(quotes.withColumn("day", F.to_date("captured_at")), distinct=False, by=("day",))
+
+
 def merge_moments(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Add a batch's moments to the stored ones; keys new to either side appear."""
     cols = [*GROUP, "feature", *MOMENT_COLUMNS]

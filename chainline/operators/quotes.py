@@ -49,13 +49,29 @@ def capture_span(quotes: DataFrame) -> tuple[dt.datetime | None, dt.datetime | N
     return tuple(None if end is None else start + dt.timedelta(microseconds=end) for end in ends)
 
 
+#: A capture snaps to an interval at most a few minutes away.
+CAPTURE_SLACK = dt.timedelta(hours=1)
+
+
+def on_dates(quotes: DataFrame, start: dt.datetime, end: dt.datetime | None = None) -> DataFrame:
+    """Only the date partitions with quotes captured from ``start`` to ``end`` (UTC).
+
+    A range of times can't choose partitions by itself.  A table without the column
+    ``row_date`` stays as it is, and so does the caller's own filter on times.
+    """
+    if "row_date" not in quotes.columns:
+        return quotes
+    rows = quotes.where(F.col("row_date") >= F.lit((start - CAPTURE_SLACK).date()))
+    return rows if end is None else rows.where(F.col("row_date") <= F.lit((end + CAPTURE_SLACK).date()))
+
+
 def lookback(quotes: DataFrame, as_of, hours: float = LOOKBACK_HOURS) -> DataFrame:
     """Rows with as_of - hours <= intervalTimestamp <= as_of (both inclusive).
 
     Both bounds are literals, so the predicate reaches the Parquet scan.
     """
     start = as_of - dt.timedelta(hours=hours)
-    return quotes.where(F.col("intervalTimestamp").between(F.lit(start), F.lit(as_of)))
+    return on_dates(quotes, start, as_of).where(F.col("intervalTimestamp").between(F.lit(start), F.lit(as_of)))
 
 
 def known_tickers(quotes: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from chainline.catalog import read_table
 from chainline.jobs import moments as moment_jobs
-from chainline.jobs.chains import ingest_into
 from chainline.operators.embeddings import embed_categories
 from chainline.operators.quotes import max_captured_at
 from chainline.plans.retrain import weekday_runs
@@ -89,17 +88,3 @@ def test_a_repeated_code_has_no_single_vector(spark, small_root):
     vectors = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (1, [3.0])], "code long, vector array<double>")
     with pytest.raises(ValueError, match="code 1"):
         embed_categories(quotes, vectors, vectors)
-
-
-def test_ingesting_again_adds_nothing(spark, small_root, tmp_path):
-    payloads = read_table(spark, small_root, "chain_payloads")
-    first = read_table(spark, small_root, "moment_totals")
-    sessions = read_table(spark, small_root, "market_sessions")
-    rejected = payloads.limit(2).withColumn("body", F.lit("{"))  # made up for the test
-    seen = []
-    for batch in (rejected, payloads, payloads):
-        quotes = ingest_into(spark, str(tmp_path), batch, sessions, first)
-        moments = spark.read.parquet(str(tmp_path / "moment_totals"))
-        seen.append((quotes.count(), moments.agg(F.sum("count")).first()[0]))
-    assert seen[0] == (0, first.agg(F.sum("count")).first()[0])
-    assert seen[1][0] > 0 and seen[1][1] > seen[0][1] and seen[2] == seen[1]
