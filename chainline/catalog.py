@@ -8,7 +8,7 @@ from chainline.session import use_utc
 
 TABLES = (
     "option_quotes", "chain_payloads", "market_sessions", "moment_totals",
-    "paper_picks", "model_scores", "score_history", "labeled_anchors",
+    "paper_picks", "model_scores", "score_history", "labeled_anchors", "model_versions",
 )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 TABLES = (
     "option_quotes", "chain_payloads", "market_sessions", "moment_totals",
-    "paper_picks", "model_scores", "score_history", "labeled_anchors",
+    "paper_picks", "model_scores", "score_history", "labeled_anchors", "model_versions",
 )
 
 
