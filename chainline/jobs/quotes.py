@@ -164,4 +164,9 @@ def apply_retention(spark: SparkSession, root: str, as_of=None, keep_days: int =
     return kept.select("quote_id", "intervalTimestamp", "captured_at", "optionPrice")
 
 
+def missed_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Where each contract's history lacks runs of the collector, and how often its whole ticker did."""
+    return ops.missed_runs(_quotes(spark, root), read_table(spark, root, "market_sessions"))
+
+
 STAT_FEATURE_NAMES = STAT_FEATURES

@@ -9,6 +9,9 @@ group captured at or before it.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,7 +95,7 @@ def _wide_names(i: int) -> tuple[str, str, str]:
     return f"c{i}", f"s{i}", f"q{i}"
 
 
-def wide_moments(moments: DataFrame) -> DataFrame:
+def wide_moments(moments: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Stored long-form moments pivoted to one row per group (30 columns)."""
     aggs = []
     for i, name in enumerate(STAT_FEATURES):
@@ -101,10 +104,10 @@ def wide_moments(moments: DataFrame) -> DataFrame:
         aggs += [F.sum(F.when(hit, F.col("count"))).alias(c),
                  F.sum(F.when(hit, F.col("sum"))).alias(s),
                  F.sum(F.when(hit, F.col("sum_sq"))).alias(q)]
-    return moments.groupBy(*GROUP).agg(*aggs)
+    return moments.groupBy(*GROUP, *by).agg(*aggs)
 
 
-def snapshot_moments(quotes: DataFrame) -> DataFrame:
+def snapshot_moments(quotes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Moments added by each snapshot: one row per (group, captured_at).
 
     Replays are removed inside the same exchange: rows are hash-partitioned on
@@ -115,7 +118,7 @@ def snapshot_moments(quotes: DataFrame) -> DataFrame:
     """
     vals = stat_feature_values()
     is_open = _open_group_rows(quotes)
-    rows = drop_replays(quotes.select("quote_id", *GROUP, "captured_at", *_STAT_INPUTS),
+    rows = drop_replays(quotes.select("quote_id", *GROUP, *by, "captured_at", *_STAT_INPUTS),
                         by=[*GROUP, "captured_at"])
     aggs = []
     for i, v in enumerate(vals):
@@ -124,39 +127,41 @@ def snapshot_moments(quotes: DataFrame) -> DataFrame:
         aggs += [F.sum(F.when(ok, F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias(c),
                  F.sum(F.when(ok, v).otherwise(F.lit(0.0))).alias(s),
                  F.sum(F.when(ok, v * v).otherwise(F.lit(0.0))).alias(q)]
-    return rows.groupBy(*GROUP, "captured_at").agg(*aggs)
+    return rows.groupBy(*GROUP, *by, "captured_at").agg(*aggs)
 
 
 def running_moments(snapshots: DataFrame, stored: DataFrame | None,
-                    since=None) -> DataFrame:
+                    since=None, by: tuple[str, ...] = ()) -> DataFrame:
     """Cumulative moments per (group, captured_at), the snapshot itself included.
 
     A two-level scan keeps every window partition small: totals per
     (group, UTC day) are prefix-summed over days (one row per day), and the
     running sum inside a day is a window partitioned by (group, day).  Stored
     totals are added from a per-group table.  With ``since``, snapshots of
-    earlier days only enter the day totals and get no running row.
+    earlier days only enter the day totals and get no running row.  ``by`` names
+    further columns of the groups, which stored totals must have too.
     """
+    group = [*GROUP, *by]
     wide_cols = [n for i in range(len(STAT_FEATURES)) for n in _wide_names(i)]
     snaps = snapshots.withColumn("_day", F.to_date("captured_at"))
-    days = snaps.groupBy(*GROUP, "_day").agg(*[F.sum(c).alias(c) for c in wide_cols])
-    before = Window.partitionBy(*GROUP).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = days.select(*GROUP, "_day",
+    days = snaps.groupBy(*group, "_day").agg(*[F.sum(c).alias(c) for c in wide_cols])
+    before = Window.partitionBy(*group).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select(*group, "_day",
                           *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"o_{c}")
                             for c in wide_cols])
-    within = (Window.partitionBy(*GROUP, "_day").orderBy("captured_at")
+    within = (Window.partitionBy(*group, "_day").orderBy("captured_at")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     if since is not None:
         snaps = snaps.where(F.col("_day") >= F.to_date(F.lit(since)))
-    run = snaps.select(*GROUP, "_day", "captured_at",
+    run = snaps.select(*group, "_day", "captured_at",
                        *[F.sum(c).over(within).alias(f"r_{c}") for c in wide_cols])
-    run = run.join(offsets, [*GROUP, "_day"], "left")
+    run = run.join(offsets, [*group, "_day"], "left")
     if stored is not None:
-        base = wide_moments(stored).select(*GROUP, *[F.col(c).alias(f"b_{c}") for c in wide_cols])
-        run = run.join(F.broadcast(base), GROUP, "left")
+        base = wide_moments(stored, by).select(*group, *[F.col(c).alias(f"b_{c}") for c in wide_cols])
+        run = run.join(base, group, "left")
     else:
         run = run.select("*", *[F.lit(None).cast("double").alias(f"b_{c}") for c in wide_cols])
-    out = [*GROUP, "captured_at"]
+    out = [*group, "captured_at"]
     for c in wide_cols:
         out.append((F.coalesce(F.col(f"r_{c}"), F.lit(0)) + F.coalesce(F.col(f"o_{c}"), F.lit(0))
                     + F.coalesce(F.col(f"b_{c}"), F.lit(0))).alias(c))
@@ -175,16 +180,14 @@ def stats_columns(prefix: str = "") -> list[Column]:
     return cols
 
 
-def point_in_time_table(quotes: DataFrame, stored: DataFrame | None, since=None) -> DataFrame:
+def point_in_time_table(quotes: DataFrame, stored: DataFrame | None, since=None, by: tuple[str, ...] = ()) -> DataFrame:
     """Per (group, captured_at): counts, means and stds each quote there would see.
 
     ``quotes`` is the history the moments come from (replays are removed
-    here; every open row counts, whatever later filter applies).  The stored
-    totals have one row per (group, feature), a dimension table, so they are
-    broadcast.
+    here; every open row counts, whatever later filter applies).
     """
-    run = running_moments(snapshot_moments(quotes), stored, since)
-    return run.select(*GROUP, "captured_at", *stats_columns())
+    run = running_moments(snapshot_moments(quotes, by), stored, since, by)
+    return run.select(*GROUP, *by, "captured_at", *stats_columns())
 
 
 def normalized_vector() -> Column:
@@ -208,16 +211,16 @@ def normalized_vector() -> Column:
 
 
 def with_point_in_time_vectors(quotes: DataFrame, history: DataFrame,
-                               stored: DataFrame | None, since=None) -> DataFrame:
+                               stored: DataFrame | None, since=None, by: tuple[str, ...] = ()) -> DataFrame:
     """Attach ``normalizedData`` computed from point-in-time statistics.
 
     ``history`` supplies the moments; ``quotes`` are the rows to stamp (and
     none captured before ``since``, when given).  The join is on (group,
     captured_at), which has no hot key.
     """
-    pit = point_in_time_table(history, stored, since)
+    pit = point_in_time_table(history, stored, since, by)
     stat_cols = [f"{k}{i}" for i in range(len(STAT_FEATURES)) for k in ("m", "d", "n")]
-    joined = quotes.join(pit, [*GROUP, "captured_at"], "left")
+    joined = quotes.join(pit, [*GROUP, *by, "captured_at"], "left")
     return joined.withColumn("normalizedData", normalized_vector()).drop(*stat_cols)
 
 
@@ -234,20 +237,17 @@ def point_in_time_long(pit: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def attach_stats(quotes: DataFrame, moments: DataFrame) -> DataFrame:
-    """Each distinct quote with the latest stored mean and std of every feature.
-
-    The statistics table has one row per (group, feature), so it is broadcast.
-    """
+    """Each distinct quote with the latest stored mean and std of every feature."""
     stats = feature_stats(moments)
     ids = quotes.select("quote_id", *GROUP).distinct()
-    return ids.join(F.broadcast(stats), GROUP).select("quote_id", "feature", "mean", "std")
+    return ids.join(stats, GROUP).select("quote_id", "feature", "mean", "std")
 
 
 def latest_vectors(quotes: DataFrame, moments: DataFrame) -> DataFrame:
     """Vectors scaled by the stored statistics alone (no point-in-time history)."""
     wide = wide_moments(moments).select(*GROUP, *stats_columns())
     stat_cols = [f"{k}{i}" for i in range(len(STAT_FEATURES)) for k in ("m", "d", "n")]
-    return (quotes.join(F.broadcast(wide), GROUP, "left")
+    return (quotes.join(wide, GROUP, "left")
             .withColumn("normalizedData", normalized_vector()).drop(*stat_cols))
 
 
@@ -267,3 +267,26 @@ def feature_drift(quotes: DataFrame, stored: DataFrame | None) -> DataFrame:
             .groupBy("day", *GROUP, "feature")
             .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"),
                  F.min("value").alias("lowest"), F.max("value").alias("highest")))
+
+
+def with_epoch(rows: DataFrame, resets: Sequence[dt.datetime]) -> DataFrame:
+    """Add ``epoch``: how many resets came at or before the capture."""
+    return rows.withColumn("epoch", sum((F.when(F.col("captured_at") >= F.lit(reset), 1).otherwise(0) for reset in resets), F.lit(0)).cast("bigint"))
+
+
+def epoch_vectors(quotes: DataFrame, stored: DataFrame, resets: Sequence[dt.datetime]) -> DataFrame:
+    """Distinct quotes with ``epoch`` and the vector scaled by the statistics of that epoch alone.
+
+    Every reset empties the statistics; only epoch 0 starts with the stored moments.
+    A quote whose group has no moments in its epoch yet has no vector.
+    """
+    rows = with_epoch(drop_replays(quotes), resets)
+    return with_point_in_time_vectors(rows, rows, stored.withColumn("epoch", F.lit(0).cast("bigint")), by=("epoch",))
+
+
+def epoch_moments(quotes: DataFrame, stored: DataFrame, resets: Sequence[dt.datetime]) -> DataFrame:
+    """The moments of each epoch at its end, under its number."""
+    added = feature_moments(with_epoch(drop_replays(quotes), resets), distinct=False, by=("epoch",))
+    first = stored.select(*GROUP, "feature", F.lit(0).cast("bigint").alias("epoch"), *MOMENT_COLUMNS)
+    return (added.unionByName(first).groupBy("epoch", *GROUP, "feature")
+            .agg(*(F.sum(name).alias(name) for name in MOMENT_COLUMNS)))

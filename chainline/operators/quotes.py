@@ -243,3 +243,37 @@ def mark_labeled(quotes: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def with_ticker_code(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("ticker_code", ticker_code(F.col("underlyingSymbol")))
+
+
+def missed_runs(quotes: DataFrame, starts: DataFrame) -> DataFrame:
+    """Unbroken stretches of collector runs that a contract's history lacks.
+
+    ``starts`` has the ``fetched_at`` of each run, which lasts until the next one.  Runs
+    are numbered, so a gap is a jump in the numbers under which a contract has quotes.
+    ``ticker_missed`` counts the runs of a gap without any quote of its ticker.
+    """
+    starts = starts.select("fetched_at").distinct()
+    # A capture's run is the number of starts up to it: those of earlier days, and those of its own day.
+    times = quotes.select(F.col("captured_at").alias("at")).distinct().withColumn("starts", F.lit(0))
+    line = starts.select(F.col("fetched_at").alias("at"), F.lit(1).alias("starts")).unionByName(times).withColumn("day", F.to_date("at"))
+    days = line.groupBy("day").agg(F.sum("starts").alias("earlier")).select(
+        "day", (F.sum("earlier").over(Window.orderBy("day")) - F.col("earlier")).alias("earlier"))
+    numbered = (line.withColumn("run", F.sum("starts").over(Window.partitionBy("day").orderBy("at"))).join(days, "day")
+                .select("at", "starts", (F.col("run") + F.col("earlier")).alias("run")))
+    runs = numbered.where("starts = 1").select("run", F.col("at").alias("fetched_at"))
+    placed = numbered.where("starts = 0 AND run > 0").select("run", F.col("at").alias("captured_at"))
+    present = quotes.select(*CONTRACT_KEY, "captured_at").join(placed, "captured_at").drop("captured_at").distinct()
+
+    def with_jumps(rows: DataFrame, key: list[str]) -> DataFrame:
+        before = F.lag("run").over(Window.partitionBy(*key).orderBy("run"))
+        return rows.withColumn("before", before).where(F.col("run") > F.col("before") + 1)
+
+    gaps = with_jumps(present, CONTRACT_KEY)
+    seen = present.groupBy("underlyingSymbol").agg(F.sort_array(F.collect_set("run")).alias("seen"))
+    absent = (F.col("run") - F.col("before") - 1 - F.size(F.filter("seen", lambda run: (run > F.col("before")) & (run < F.col("run")))))
+    first, last = (runs.select(F.col("run").alias(at), F.col("fetched_at").alias(name)) for at, name in (("_first", "first_missed"), ("_last", "last_missed")))
+    return (gaps.join(seen, "underlyingSymbol").withColumn("_first", F.col("before") + 1).withColumn("_last", F.col("run") - 1)
+            .select(*CONTRACT_KEY, "_first", "_last", (F.col("_last") - F.col("_first") + 1).cast("bigint").alias("runs"),
+                    absent.cast("bigint").alias("ticker_missed"))
+            .join(first, "_first").join(last, "_last")
+            .select(*CONTRACT_KEY, "first_missed", "last_missed", "runs", "ticker_missed"))

@@ -134,6 +134,16 @@ def replace_moments(moments: DataFrame, table: str) -> DataFrame:
     return moments.sparkSession.read.parquet(table)
 
 
+def add_epochs(moments: DataFrame, table: str) -> DataFrame:
+    """Store the moments of each ``epoch`` in its own partition; epochs that are stored stay as they are."""
+    spark = moments.sparkSession
+    if _exists(spark, table):
+        closed = spark.read.schema(moments.schema).parquet(table).select("epoch").distinct()
+        moments = moments.join(closed, "epoch", "left_anti").select(*moments.columns)
+    moments.repartition("epoch").write.mode("append").partitionBy("epoch").parquet(table)
+    return spark.read.schema(moments.schema).parquet(table)
+
+
 def empty_moments(spark: SparkSession, table: str) -> DataFrame:
     """Reset: the moments table becomes empty, with its schema."""
     spark.createDataFrame([], MOMENTS).write.mode("overwrite").parquet(table)
