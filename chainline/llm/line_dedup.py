@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 
 from chainline.llm.components import connected_components
 from chainline.llm.storage import store
-from chainline.llm.words import document_key
+from chainline.llm.words import WORD, document_key
 
 #: Characters of a shingle; one starts at every character that has as many from it on.
 SHINGLE_CHARS = 10
-#: A line is cut into segments, in which 64 shingles start each, so that finding the n-th character stays cheap.
-SEGMENT = r"(?s)(?=(\A.{1,9}\z|.{10,73})).{1,64}"
+#: A line is cut into segments, in which 16 shingles start each, so that finding the n-th character stays cheap.
+SEGMENT = r"(?s)(?=(\A.{1,9}\z|.{10,25})).{1,16}"
 
-#: Bands and the signature values in each: lines of similarity 0.8 share a band in 99.7 of 100 cases.
-BANDS, BAND_VALUES = 8, 3
-#: Values of which four low bits are kept; similar lines hardly ever agree in this many fewer than expected.
-SHORT_VALUES, MARGIN = 16, 5
+#: Bands and the signature values in each: lines of similarity 0.8 share a band in 99.4 of 100 cases.
+BANDS, BAND_VALUES = 5, 2
+#: Low bits kept of each value; similar lines hardly ever agree in this many values fewer than expected.
+LOW_BITS, MARGIN = 6, 4
 
 #: Lines of a bucket that are compared in one place.
 BLOCK_LINES = 1000
@@ -54,11 +54,11 @@ def shingle_set(line: Column) -> Column:
         segments(line), lambda segment: F.transform(shingle_starts(segment), lambda start: shingle_hash(segment, start)))))
 
 
-def document_lines(documents: DataFrame, min_chars: int) -> DataFrame:
-    """Every line long enough to compare: ``doc_id, document, at, line_id, line``."""
+def document_lines(documents: DataFrame) -> DataFrame:
+    """Every line that isn't blank: ``doc_id, document, at, line_id, line``."""
     return (documents.select("doc_id", document_key().alias("document"),
                              F.posexplode(F.split("text", "\n")).alias("at", "line"))
-            .where(F.length("line") >= min_chars).withColumn("line_id", F.xxhash64("line")))
+            .where(F.col("line").rlike(WORD)).withColumn("line_id", F.xxhash64("line")))
 
 
 def signed_lines(lines: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def signed_lines(lines: DataFrame) -> DataFrame:
     takes one bit operation and one minimum.
     """
     value = lambda k: F.min(F.col("_hash").bitwiseXOR(F.xxhash64(F.lit(k)))).alias(f"_v{k}")
-    low = [F.shiftleft(F.col(f"_v{k}").bitwiseAND(F.lit(15)), 4 * k) for k in range(SHORT_VALUES)]
+    low = [F.shiftleft(F.col(f"_v{k}").bitwiseAND(F.lit(2**LOW_BITS - 1)), LOW_BITS * k) for k in range(BANDS * BAND_VALUES)]
     return (lines.select("line_id", F.explode(segments(F.col("line"))).alias("_segment"))
             .select("line_id", "_segment", F.explode(shingle_starts(F.col("_segment"))).alias("_start"))
             .select("line_id", shingle_hash(F.col("_segment"), F.col("_start")).alias("_hash"))
@@ -81,29 +81,40 @@ def signed_lines(lines: DataFrame) -> DataFrame:
 
 def looks_similar(one: Column, other: Column, similarity: float) -> Column:
     """Whether two lines' low bits agree about as often as those of similar lines do."""
+    values = BANDS * BAND_VALUES
     differ = one.bitwiseXOR(other)
-    differ = differ.bitwiseOR(F.shiftrightunsigned(differ, 2))
-    differ = differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(F.lit(0x1111111111111111))
-    expected = SHORT_VALUES * (similarity + (1 - similarity) / 16)
-    return SHORT_VALUES - F.bit_count(differ) >= expected - MARGIN
+    differ = differ.bitwiseOR(F.shiftrightunsigned(differ, LOW_BITS // 2))
+    differ = reduce(Column.bitwiseOR, (F.shiftrightunsigned(differ, bit) for bit in range(1, LOW_BITS // 2)), differ)
+    differ = differ.bitwiseAND(F.lit(sum(1 << LOW_BITS * k for k in range(values))))
+    expected = values * (similarity + (1 - similarity) / 2**LOW_BITS)
+    return values - F.bit_count(differ) >= expected - MARGIN
 
 
-def pairs_with_one(signed: DataFrame, similarity: float) -> DataFrame:
-    """Likely links ``a, b`` of each line with one line of each of its buckets, a different one from bucket to bucket."""
+def shared_buckets(signed: DataFrame) -> DataFrame:
+    """The lines of all buckets that hold several: ``band, line_id, bits``, and ``one``, a line of the bucket.
+
+    Most lines are alone in their buckets, and no later step sees those.  The line chosen
+    differs from bucket to bucket.
+    """
     buckets = signed.select("line_id", "bits", F.explode("bands").alias("band"))
-    order = F.col("line_id").bitwiseXOR(F.col("band"))
-    ones = (buckets.groupBy("band").agg(F.min(F.struct(order.alias("order"), "line_id", "bits")).alias("_one"), F.count("*").alias("_lines"))
-            .where("_lines > 1").select("band", F.col("_one.line_id").alias("b"), F.col("_one.bits").alias("_bits")))
-    return (buckets.join(ones, "band").where((F.col("line_id") != F.col("b")) & looks_similar(F.col("bits"), F.col("_bits"), similarity))
-            .select(F.greatest("line_id", "b").alias("a"), F.least("line_id", "b").alias("b")).distinct())
+    mixed = F.col("line_id").bitwiseXOR(F.col("band"))
+    ones = store(buckets.groupBy("band").agg(F.min(mixed).alias("_least"), F.max(mixed).alias("_greatest")).where("_least < _greatest")
+                 .select("band", F.col("_least").bitwiseXOR(F.col("band")).alias("one")), "line-buckets")
+    return store(buckets.join(ones, "band"), "shared-buckets")
+
+
+def pairs_with_one(shared: DataFrame, similarity: float) -> DataFrame:
+    """Likely links ``a, b`` of each line with one line of each of its buckets."""
+    ones = shared.where("line_id = one").select("band", F.col("bits").alias("_bits"))
+    return (shared.where("line_id != one").join(ones, "band").where(looks_similar(F.col("bits"), F.col("_bits"), similarity))
+            .select(F.greatest("line_id", "one").alias("a"), F.least("line_id", "one").alias("b")).distinct())
 
 
-def pairs_apart(signed: DataFrame, similarity: float) -> DataFrame:
+def pairs_apart(shared: DataFrame, similarity: float) -> DataFrame:
     """Likely links ``a, b`` between all lines that share a bucket but not a ``part``."""
-    buckets = signed.select("line_id", "part", "bits", F.explode("bands").alias("band"))
-    mixed = (buckets.groupBy("band").agg(F.count("*").alias("_lines"), F.min("part").alias("_one"), F.max("part").alias("_other"))
+    mixed = (shared.groupBy("band").agg(F.count("*").alias("_lines"), F.min("part").alias("_one"), F.max("part").alias("_other"))
              .where("_one < _other").select("band", F.ceil(F.col("_lines") / BLOCK_LINES).alias("_blocks")))
-    placed = buckets.join(mixed, "band").withColumn("_block", F.pmod(F.xxhash64("line_id"), F.col("_blocks")))
+    placed = shared.join(mixed, "band").withColumn("_block", F.pmod(F.xxhash64("line_id"), F.col("_blocks")))
     # every two blocks of a bucket meet once, and each meets itself
     one = placed.select("band", F.col("_block").alias("low"), F.explode(F.sequence("_block", F.col("_blocks") - 1)).alias("high"),
                         F.col("line_id").alias("a"), F.col("part").alias("_part_a"), F.col("bits").alias("_bits_a"))
@@ -118,7 +129,7 @@ def pairs_apart(signed: DataFrame, similarity: float) -> DataFrame:
 def confirmed_pairs(lines: DataFrame, likely: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
     pairs = store(likely, "line-pairs")
-    named = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    named = store(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "named-lines")
     sets = store(lines.select("line_id", "line").join(named, "line_id", "left_semi").dropDuplicates(["line_id"])
                  .select("line_id", shingle_set(F.col("line")).alias("set")), "line-sets")
     side = lambda name: sets.select(F.col("line_id").alias(name), F.col("set").alias(f"_{name}"))
@@ -129,21 +140,22 @@ def confirmed_pairs(lines: DataFrame, likely: DataFrame, similarity: float) -> D
 
 def similar_lines(lines: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
     """Links ``a, b`` that join all lines which share a bucket and are similar enough."""
-    first = store(confirmed_pairs(lines, pairs_with_one(signed, similarity), similarity), "line-links")
+    shared = shared_buckets(signed)
+    first = store(confirmed_pairs(lines, pairs_with_one(shared, similarity), similarity), "line-links")
     joined = connected_components(first).withColumnRenamed("node", "line_id")
-    apart = signed.join(joined, "line_id", "left").withColumn("part", F.coalesce("component", "line_id"))
+    apart = shared.join(joined, "line_id", "left").withColumn("part", F.coalesce("component", "line_id"))
     return first.unionByName(confirmed_pairs(lines, pairs_apart(apart, similarity), similarity))
 
 
-def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_chars: int = 16) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``documents`` with each repeated line kept only where it comes first, by ``doc_id`` and line.
 
     All columns are kept; ``text`` loses lines and a column ``lines_dropped`` counts
-    them, in place of any that has this name.  Lines under ``min_chars`` characters, blank ones among them, stay.  A null
-    text stays null, and a text whose lines all go becomes empty.  Exact repeats of a
-    row lose the same lines.
+    them, in place of any that has this name.  Blank lines stay; lines under ten characters
+    are compared as a whole.  A null text stays null, and a text whose lines all go
+    becomes empty.  Exact repeats of a row lose the same lines.
     """
-    lines = document_lines(documents, min_chars)
+    lines = document_lines(documents)
     signed = store(signed_lines(lines), "signed-lines")
     merged = connected_components(similar_lines(lines, signed, similarity)).withColumnRenamed("node", "line_id")
     placed = store(lines.drop("line").join(merged, "line_id", "left")
@@ -151,8 +163,9 @@ def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_chars
     place = F.struct(F.col("doc_id"), F.col("document"), F.col("at"))
     firsts = (placed.groupBy("component").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
               .where("_first < _last").drop("_last"))
-    dropped = (placed.join(firsts, "component").where(place > F.col("_first"))
-               .groupBy("document").agg(F.collect_set("at").alias("_dropped")))
+    # stored first, so that Spark knows its size before it moves any text
+    dropped = store(placed.join(firsts, "component").where(place > F.col("_first"))
+                    .groupBy("document").agg(F.collect_set("at").alias("_dropped")), "dropped-lines")
     kept_at = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
     others = [name for name in documents.columns if name not in ("text", "lines_dropped")]
     text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(

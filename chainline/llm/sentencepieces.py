@@ -17,9 +17,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
-from chainline.llm.workers import vectorised
+from chainline.llm.workers import find_package, vectorised
 
 MARKER = "▁"
 _MARKED_WORD = re.compile(r" +[^ ]*")
@@ -32,6 +34,8 @@ TOKENS_TYPE = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 #: Characters that are segmented together; bounds a worker's memory.
 BLOCK_CHARS = 4_000_000
+#: Texts whose ids are handed on together.
+BATCH_TEXTS = 200
 
 
 def marked_words(text: str) -> list[str]:
@@ -119,6 +123,31 @@ def decoded_text(ids: Column, model: bytes) -> Column:
     return vectorised(decoded, "string")(ids)
 
 
+def encoded_texts(documents: DataFrame, model: bytes) -> DataFrame:
+    """``documents`` with ``ids`` and ``decodes_back`` in place of ``text`` and of columns with these names.
+
+    ``decodes_back`` says whether the ids stand for exactly the same text; a null text
+    counts as empty.  A worker hands ids on after a few texts, however large its batch.
+    """
+    results = ("ids", "decodes_back")
+    rest = [field for field in documents.schema if field.name not in ("text", *results)]
+    schema = StructType([*rest, StructField(results[0], ArrayType(IntegerType())), StructField(results[1], BooleanType())])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = chunk_table(model)
+        for batch in batches:
+            for start in range(0, batch.num_rows, BATCH_TEXTS):
+                part = batch.slice(start, BATCH_TEXTS)
+                texts = [text or "" for text in part.column("text").to_pylist()]
+                ids = [row.astype("int32") for row in table.encode(texts)]
+                same = [table.decode(row) == text for row, text in zip(ids, texts)]
+                yield pa.record_batch([*(part.column(field.name) for field in rest), pa.array(ids, pa.list_(pa.int32())), pa.array(same)],
+                                      names=schema.names)
+
+    find_package()
+    return documents.select(*(field.name for field in rest), "text").mapInArrow(encode, schema)
+
+
 def round_trip_digest(text: Column, model: bytes) -> Column:
     """Encode and decode each text in one pass and keep the number of ids and both digests."""
     def digests(texts: pd.Series) -> pd.DataFrame:

@@ -276,7 +276,7 @@ def test_repeated_lines_stay_once(spark):
     got = line_dedup.drop_repeated_lines(documents(spark, rows))
     assert got.columns == ["doc_id", "text", "lang", "source", "size", "kept", "lines_dropped"]
     assert sorted((r.doc_id, r.text or "", r.lines_dropped) for r in got.collect()) == [
-        (1, rows[0][1], 0), (2, "short", 2), (3, "", 0), (4, "", 0), (5, "", 1), (5, "", 1)]
+        (1, rows[0][1], 0), (2, "", 3), (3, "", 0), (4, "", 0), (5, "", 1), (5, "", 1)]
 
 
 def test_all_lines_of_a_bucket_are_compared(spark):
@@ -289,7 +289,7 @@ def test_all_lines_of_a_bucket_are_compared(spark):
             for at in rng.sample(range(len(copy)), rng.randint(1, 3)):
                 copy[at] = "#"
             lines.append("".join(copy))
-    df = line_dedup.document_lines(documents(spark, [(i, line, "en", "a") for i, line in enumerate(lines)]), 16)
+    df = line_dedup.document_lines(documents(spark, [(i, line, "en", "a") for i, line in enumerate(lines)]))
     signed = line_dedup.signed_lines(df).withColumn("bands", F.array(F.lit(1).cast("long")))
     names = {r.line: r.line_id for r in df.collect()}
     sets = {names[line]: {line[i:i + 10] for i in range(len(line) - 9)} for line in lines}
@@ -301,6 +301,25 @@ def test_all_lines_of_a_bucket_are_compared(spark):
     assert set(found) <= set(similar) and components(found) == components(similar)
 
 
+def test_bands_find_similar_lines(spark):
+    rng = random.Random(12)
+    lines = []
+    for _ in range(60):
+        template = made_up_text(rng, 40)
+        for _ in range(5):
+            copy = list(template)
+            for at in rng.sample(range(len(copy)), rng.randint(0, 2)):
+                copy[at] = rng.choice("+#")
+            lines.append("".join(copy))
+    lines = sorted(set(lines))
+    df = line_dedup.document_lines(documents(spark, [(i, line, "en", "a") for i, line in enumerate(lines)]))
+    buckets = {r.line: set(r.bands) for r in df.select("line_id", "line").join(line_dedup.signed_lines(df), "line_id").collect()}
+    sets = {line: {line[i:i + 10] for i in range(len(line) - 9)} for line in lines}
+    similar = [(a, b) for a in lines for b in lines if a > b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    assert len(similar) > 200
+    assert sum(bool(buckets[a] & buckets[b]) for a, b in similar) >= 0.97 * len(similar)
+
+
 def test_every_character_of_a_line_counts(spark):
     typo = "somewhere between mountains travellers discovered forgotten villages surrounded by beautiful meadows yesterday"
     rows = [(1, typo, "en", "a"), (2, typo.replace("forgotten", "forgottin"), "en", "a"),
