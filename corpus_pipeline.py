@@ -14,7 +14,7 @@ from chainline.llm.line_dedup import drop_repeated_lines
 from chainline.llm.mixing import mix_sources, row_key
 from chainline.llm.near_dedup import near_duplicates
 from chainline.llm.quality import judge_quality
-from chainline.llm.sentencepieces import decoded_text, read_model, token_ids
+from chainline.llm.sentencepieces import encoded_texts, read_model
 from chainline.llm.storage import store
 from chainline.llm.words import document_key
 
@@ -26,8 +26,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_lines_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without repeated lines; one that loses all its text goes."""
-    lines = drop_repeated_lines(docs).where("lines_dropped = 0 OR text != ''").drop("lines_dropped")
-    return lines.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    others = [name for name in docs.columns if name not in ("text", "n_chars")]
+    rest = F.struct(*others).alias("_rest")  # a column of the documents may be named as one of the results
+    lines = drop_repeated_lines(docs.select("doc_id", "text", rest)).where("lines_dropped = 0 OR text != ''").select("text", "_rest.*")
+    if "n_chars" in docs.columns:
+        lines = lines.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return lines.select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,11 +53,9 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether they decode to its text again."""
-    model = read_model()
-    encoded = docs.select("doc_id", "lang", "source", "text", token_ids(F.col("text"), model).alias("ids"))
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),
-                          (decoded_text(F.col("ids"), model) == F.coalesce("text", F.lit(""))).alias("decodes_back"))
+    """Each document's token ids, and whether they decode to its text again; a null text counts as empty."""
+    return (encoded_texts(docs.select("doc_id", "lang", "source", "text"), read_model())
+            .select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), "decodes_back"))
 
 
 def _only(docs: DataFrame, judged: DataFrame) -> DataFrame:
