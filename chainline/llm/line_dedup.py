@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainline.llm.components import connected_components
+from chainline.llm.likely import with_likely
 from chainline.llm.storage import store
 from chainline.llm.words import WORD, document_key
 
@@ -126,11 +127,12 @@ def pairs_apart(shared: DataFrame, similarity: float) -> DataFrame:
     return one.join(other, [*meets, wanted]).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def confirmed_pairs(lines: DataFrame, likely: DataFrame, similarity: float) -> DataFrame:
+def confirmed_pairs(lines: DataFrame, proposed: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
-    pairs = store(likely, "line-pairs")
+    pairs = store(proposed, "line-pairs")
     named = store(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "named-lines")
-    sets = store(lines.select("line_id", "line").join(named, "line_id", "left_semi").dropDuplicates(["line_id"])
+    likely = with_likely(lines.select("line_id", "line"), "line_id", named, "_likely").where("_likely").drop("_likely")
+    sets = store(likely.join(named, "line_id", "left_semi").dropDuplicates(["line_id"])
                  .select("line_id", shingle_set(F.col("line")).alias("set")), "line-sets")
     side = lambda name: sets.select(F.col("line_id").alias(name), F.col("set").alias(f"_{name}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
@@ -163,15 +165,17 @@ def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFr
     place = F.struct(F.col("doc_id"), F.col("document"), F.col("at"))
     firsts = (placed.groupBy("component").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
               .where("_first < _last").drop("_last"))
-    # stored first, so that Spark knows its size before it moves any text
     dropped = store(placed.join(firsts, "component").where(place > F.col("_first"))
                     .groupBy("document").agg(F.collect_set("at").alias("_dropped")), "dropped-lines")
-    kept_at = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
     others = [name for name in documents.columns if name not in ("text", "lines_dropped")]
+    result = [*(name for name in documents.columns if name != "lines_dropped"), "lines_dropped"]
+    # only documents that lose lines need to meet the list of these
+    flagged = with_likely(documents.withColumn("_document", document_key()), "_document", dropped.select(F.col("document").alias("_document")), "_likely")
+    whole = flagged.where("NOT _likely").select(*others, "text", F.lit(0).cast("long").alias("lines_dropped"))
+    kept_at = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
     text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(kept_at, lambda at: F.get("_lines", at)), "\n"))
-    result = (documents.withColumn("_document", document_key())
-              .join(dropped.withColumnRenamed("document", "_document"), "_document", "left")
-              .withColumn("_lines", F.when(F.col("_dropped").isNotNull(), F.split("text", "\n")))
-              .select(*others, text.alias("text"), F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("lines_dropped")))
-    return result.select(*(name for name in documents.columns if name != "lines_dropped"), "lines_dropped")
+    shortened = (flagged.where("_likely").join(dropped.withColumnRenamed("document", "_document"), "_document", "left")
+                 .withColumn("_lines", F.when(F.col("_dropped").isNotNull(), F.split("text", "\n")))
+                 .select(*others, text.alias("text"), F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("lines_dropped")))
+    return whole.select(*result).unionByName(shortened.select(*result))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from chainline.llm import languages, line_dedup, main_text, mixing, near_dedup, pii, quality, sentencepieces, url_rules, vector_dedup
 from chainline.llm.components import connected_components
+from chainline.llm.likely import with_likely
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, size string, kept int"
 
@@ -266,6 +267,13 @@ def test_notices_go_and_repeated_articles_stay(spark):
 
 # --- lines ---
 
+def test_the_filter_before_a_join_loses_no_match(spark):
+    members = spark.range(0, 3000, 3).withColumnRenamed("id", "key")
+    rows = with_likely(spark.createDataFrame([(None,)], "key long").union(spark.range(3000)), "key", members, "likely").collect()
+    assert len(rows) == 3001 and all(row.likely for row in rows if row.key is not None and row.key % 3 == 0)
+    assert sum(row.likely for row in rows) < 1010
+
+
 def test_repeated_lines_stay_once(spark):
     rng = random.Random(9)
     line = made_up_text(rng, 40)
