@@ -98,10 +98,12 @@ def shared_buckets(signed: DataFrame) -> DataFrame:
     differs from bucket to bucket.
     """
     buckets = signed.select("line_id", "bits", F.explode("bands").alias("band"))
+    several = store(buckets.groupBy("band").count().where("count > 1").select("band"), "line-buckets")
+    likely = with_likely(buckets, "band", several, "_likely").where("_likely").drop("_likely")
+    shared = store(likely.join(several, "band"), "bucket-lines")
     mixed = F.col("line_id").bitwiseXOR(F.col("band"))
-    ones = store(buckets.groupBy("band").agg(F.min(mixed).alias("_least"), F.max(mixed).alias("_greatest")).where("_least < _greatest")
-                 .select("band", F.col("_least").bitwiseXOR(F.col("band")).alias("one")), "line-buckets")
-    return store(buckets.join(ones, "band"), "shared-buckets")
+    ones = shared.groupBy("band").agg(F.min(mixed).alias("_least")).select("band", F.col("_least").bitwiseXOR(F.col("band")).alias("one"))
+    return store(shared.join(ones, "band"), "shared-buckets")
 
 
 def pairs_with_one(shared: DataFrame, similarity: float) -> DataFrame:
