@@ -50,9 +50,13 @@ def shingle_hash(segment: Column, start: Column) -> Column:
 
 
 def shingle_set(line: Column) -> Column:
-    """The hashes of the line's distinct shingles."""
+    """The line's distinct shingles as 32-bit hashes, half as much to move as 64-bit ones.
+
+    In one of some 40,000 comparisons of lines of 300 characters, two different shingles share one.
+    """
+    shingle = lambda segment, start: F.hash(F.substring(segment, start, F.lit(SHINGLE_CHARS)))
     return F.array_distinct(F.flatten(F.transform(
-        segments(line), lambda segment: F.transform(shingle_starts(segment), lambda start: shingle_hash(segment, start)))))
+        segments(line), lambda segment: F.transform(shingle_starts(segment), lambda start: shingle(segment, start)))))
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
