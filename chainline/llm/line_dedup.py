@@ -25,10 +25,10 @@ SHINGLE_CHARS = 10
 #: A line is cut into segments, in which 16 shingles start each, so that finding the n-th character stays cheap.
 SEGMENT = r"(?s)(?=(\A.{1,9}\z|.{10,25})).{1,16}"
 
-#: Bands and the signature values in each: lines of similarity 0.8 share a band in 99.4 of 100 cases.
-BANDS, BAND_VALUES = 5, 2
+#: Bands and the signature values in each: lines of similarity 0.8 share a band in 98.6 of 100 cases.
+BANDS, BAND_VALUES = 6, 3
 #: Low bits kept of each value; similar lines hardly ever agree in this many values fewer than expected.
-LOW_BITS, MARGIN = 6, 4
+LOW_BITS, MARGIN = 3, 5
 
 #: Lines of a bucket that are compared in one place.
 BLOCK_LINES = 1000
@@ -88,8 +88,7 @@ def looks_similar(one: Column, other: Column, similarity: float) -> Column:
     """Whether two lines' low bits agree about as often as those of similar lines do."""
     values = BANDS * BAND_VALUES
     differ = one.bitwiseXOR(other)
-    differ = differ.bitwiseOR(F.shiftrightunsigned(differ, LOW_BITS // 2))
-    differ = reduce(Column.bitwiseOR, (F.shiftrightunsigned(differ, bit) for bit in range(1, LOW_BITS // 2)), differ)
+    differ = reduce(Column.bitwiseOR, (F.shiftrightunsigned(differ, bit) for bit in range(1, LOW_BITS)), differ)
     differ = differ.bitwiseAND(F.lit(sum(1 << LOW_BITS * k for k in range(values))))
     expected = values * (similarity + (1 - similarity) / 2**LOW_BITS)
     return values - F.bit_count(differ) >= expected - MARGIN
