@@ -3,13 +3,15 @@
 Markup tells menus, footers, adverts, forms, comments and the like apart.  All other
 text, that of ``article`` and ``main`` elements too, is judged against the other pages
 of its host.  In a suffix array of all their words, text that pages share stands
-together, so a long run of words that starts as one in many different texts does is
-boilerplate.  A passage too long for that is an article published again: it stays in
-one of the texts.
+together.  A block whose every word lies in a long run that many different pages have is
+a notice and goes.  Where hardly anything of a page would be left, the shared text is
+an article published again, and the page keeps it all.
 
 The suffix array is never in one place: only suffixes that share their first words
 need to meet, so suffixes are grouped by host and those words, however many pages
-a host has.
+a host has.  Of neighbouring suffixes only one is looked up at first, the one whose first
+words have the smallest hash; pages that share a long run choose the same one in it.
+All suffixes are compared where that one is shared.
 """
 
 from __future__ import annotations
@@ -23,15 +25,20 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainline.llm.likely import with_likely
 from chainline.llm.storage import store
 from chainline.llm.url_rules import url_parts
 from chainline.llm.workers import vectorised
 
-#: Words of a run, and the different texts of a host that must have it: at least so many, and such a part of all.
+#: Words of a run, and the different pages of a host that must have it: at least so many, and such a part of all.
 SHARED_WORDS = 10
-SHARED_TEXTS, SHARED_PART = 3, 0.001
-#: A shared passage of this many words is an article rather than a notice.
-ARTICLE_WORDS = 50
+SHARED_PAGES, SHARED_PART = 3, 0.001
+#: The part that must have a block which markup declares main text; stories may quote the same lines.
+SHARED_STORY_PART = 0.1
+#: Words of the shorter runs that are looked up first.
+SEED_WORDS = 6
+#: A story of which less would be left is one published again.
+OWN_PART = 0.25
 
 _FACTORS = np.random.default_rng(21).integers(1, 2**62, SHARED_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -52,11 +59,43 @@ _ASIDE_NAMES = re.compile(
     r"related|share|sidebar|social|sponsored|subscribe|toolbar|widget)(?![a-z])", re.I)
 
 
+_CELLS, _ROWS = frozenset(("td", "th")), frozenset(("tr", "tbody", "tfoot", "thead"))
+#: Elements whose end tag may be left out, and the tags that end them.
+_ENDED_BY = {
+    "p": frozenset(("address", "article", "aside", "blockquote", "details", "dialog", "div", "dl", "fieldset", "figcaption",
+                    "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav",
+                    "ol", "p", "pre", "section", "table", "ul")),
+    "li": frozenset(("li",)), "dt": frozenset(("dt", "dd")), "dd": frozenset(("dt", "dd")),
+    "td": _CELLS | _ROWS, "th": _CELLS | _ROWS, "tr": _ROWS}
+
+
+def _end_implied(opened: list[str], name: str) -> None:
+    """Close the element that the start tag ``name`` ends, if any."""
+    at = len(opened) - 1
+    while at >= 0 and opened[at] in _INLINE:
+        at -= 1
+    while at >= 0 and name in _ENDED_BY.get(opened[at], ()):
+        del opened[at:]
+        at -= 1
+
+
+def _close(opened: list[str], name: str) -> bool:
+    """Close the innermost element of this name and all within it; whether there was one."""
+    for at in range(len(opened) - 1, -1, -1):
+        if opened[at] == name:
+            del opened[at:]
+            return True
+    return False
+
+
 def _holds_main(tags: Sequence[re.Match], at: int) -> bool:
     """Whether the element that opens at this tag is or contains an ``article`` or ``main``."""
     name, depth = tags[at][3].lower(), 0
-    for tag in tags[at:]:
+    for place in range(at, len(tags)):
+        tag = tags[place]
         other = (tag[3] or "").lower()
+        if depth == 1 and not tag[2] and other in _ENDED_BY.get(name, ()):
+            return False
         if other in _MAIN and not tag[2]:
             return True
         if other == name:
@@ -70,11 +109,15 @@ def split_page(page: str) -> Iterator[tuple[bool, str]]:
     """The blocks of a page that may be main text, each with whether markup declares it so.
 
     White space within a block becomes one space.  An element left out by its name or
-    attributes takes all it contains along, but attributes never take an ``article`` or ``main``.  A tag cut off at the page's end is markup.
+    attributes takes all it contains along, but attributes never take an ``article`` or
+    ``main``.  It ends at its end tag, where HTML lets that be left out, or with the element
+    around it.  A tag cut off at the page's end is markup.
     """
     text: list[str] = []
     main: list[str] = []
-    aside, depth, at = "", 0, 0
+    opened: list[str] = []
+    aside: list[str] = []
+    at = 0
 
     def block() -> Iterator[tuple[bool, str]]:
         words = " ".join(html.unescape("".join(text)).split())
@@ -83,6 +126,7 @@ def split_page(page: str) -> Iterator[tuple[bool, str]]:
             yield bool(main), words
 
     tags = list(_MARKUP.finditer(page))
+    last_main = max((place for place, tag in enumerate(tags) if not tag[2] and (tag[3] or "").lower() in _MAIN), default=-1)
     for place, tag in enumerate(tags):
         if not aside:
             text.append(page[at:tag.start()])
@@ -91,20 +135,32 @@ def split_page(page: str) -> Iterator[tuple[bool, str]]:
         if not name:
             continue
         if aside:
-            if name == aside:
-                depth += -1 if closing else 1
-                aside = aside if depth else ""
-            continue
+            if closing:
+                if _close(aside, name) or name not in opened:
+                    continue
+                aside.clear()
+            else:
+                _end_implied(aside, name)
+                if aside:
+                    if name not in _VOID:
+                        aside.append(name)
+                    continue
         if name in _INLINE and not tag[4]:
             continue
         leaves = not closing and name not in _VOID and (
             name in _ASIDE or name == "header" and not main or bool(tag[4]) and _ASIDE_NAMES.search(tag[4]) is not None
-            and not _holds_main(tags, place))
+            and not (place <= last_main and _holds_main(tags, place)))
         if name not in _INLINE or leaves:
             yield from block()
+        if closing:
+            _close(opened, name)
+        else:
+            _end_implied(opened, name)
         if leaves and name not in ("body", "html"):
-            aside, depth = name, 1
-        elif name in _MAIN:
+            aside.append(name)
+        elif not closing and name not in _VOID and name not in _INLINE:
+            opened.append(name)
+        if name in _MAIN and not leaves:
             if closing and name in main:
                 main.remove(name)
             elif not closing:
@@ -114,100 +170,106 @@ def split_page(page: str) -> Iterator[tuple[bool, str]]:
     yield from block()
 
 
-def run_keys(text: str, declared: bool) -> np.ndarray:
-    """A key for the run of words that starts at each word.
+class PageRuns:
+    """The runs of words of a page's blocks.
 
-    A shorter text is one run, unless markup declares it main text.
+    A run has ``SHARED_WORDS`` words of one block.  A shorter block is one run, unless
+    markup declares it main text; then it has none.
     """
-    words = text.split()
-    if declared and len(words) < SHARED_WORDS:
-        return np.zeros(0, dtype=np.int64)
-    hashes = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
-    span = min(SHARED_WORDS, len(words))
-    keys = np.full(len(words) - span + 1, span, dtype=np.uint64)
-    for k in range(span):
-        keys += (hashes[k:len(words) - span + 1 + k] ^ hashes[k:len(words) - span + 1 + k] >> np.uint64(31)) * _FACTORS[k]
-    return keys.view(np.int64)
 
+    def __init__(self, blocks: Sequence[tuple[bool, str]]):
+        split = [text.split() for _, text in blocks]
+        sizes = np.array([len(words) for words in split], dtype=np.int64)
+        self.ends = np.cumsum(sizes)
+        self.firsts = self.ends - sizes
+        count = int(sizes.sum())
+        whole = np.array([size < SHARED_WORDS and not declared for size, (declared, _) in zip(sizes, blocks)], dtype=bool)
+        room = np.repeat(self.ends, sizes) - np.arange(count)
+        long = np.flatnonzero(room >= SHARED_WORDS)
+        self.starts = np.concatenate([long, self.firsts[whole]])
+        self.spans = np.concatenate([np.full(len(long), SHARED_WORDS), sizes[whole]])
+        hashes = pd.util.hash_array(np.array([word for words in split for word in words], dtype=object), categorize=False)
+        mixed = np.append(hashes ^ hashes >> np.uint64(31), np.zeros(SHARED_WORDS, dtype=np.uint64))
+        seeds, keys = np.zeros(count, dtype=np.uint64), np.zeros(count, dtype=np.uint64)
+        for k in range(SHARED_WORDS):
+            if k == SEED_WORDS:
+                seeds = keys.copy()
+            keys += mixed[k:count + k] * _FACTORS[k]
+        short = np.array([(mixed[first:first + size] * _FACTORS[:size]).sum() for first, size in zip(self.firsts[whole], sizes[whole])],
+                         dtype=np.uint64)
+        self.keys = np.concatenate([keys[long], short]).view(np.int64)
+        smallest = seeds[long]
+        for k in range(1, SHARED_WORDS - SEED_WORDS + 1):
+            smallest = np.minimum(smallest, seeds[long + k])
+        self.seeds = np.concatenate([smallest, short])
+
+    def host_seeds(self, host: int) -> np.ndarray:
+        """For each run its shorter run with the smallest hash, told apart by host; 48 bits, as chance matches do no harm."""
+        return ((self.seeds ^ np.uint64(int(host) % 2**64)) * _FACTORS[0] >> np.uint64(16)).view(np.int64)
+
+    def shared_blocks(self, shared: Sequence[int]) -> np.ndarray:
+        """Which blocks lie wholly in the runs of these numbers."""
+        edges = np.zeros(int(self.ends[-1]) + 1, dtype=np.int64)
+        places = np.asarray(shared, dtype=np.int64)
+        np.add.at(edges, self.starts[places], 1)
+        np.add.at(edges, self.starts[places] + self.spans[places], -1)
+        bare = np.concatenate([[0], np.cumsum(np.cumsum(edges[:-1]) == 0)])
+        return bare[self.ends] == bare[self.firsts]
+
+
+def own_text(page: str | None, shared: Sequence[int] | None, common: Sequence[int] | None) -> str:
+    """The text of a page without the blocks that its shared runs cover; where markup declares main text, its common ones.
+
+    If these are nearly all that markup declares main text, or all of a page where it declares none, they stay.
+    """
+    blocks = list(split_page(page or ""))
+    texts = [text for _, text in blocks]
+    if shared is not None and len(shared):
+        runs = PageRuns(blocks)
+        declared, sizes = np.array([declared for declared, _ in blocks]), runs.ends - runs.firsts
+        gone = np.where(declared, runs.shared_blocks(common), runs.shared_blocks(shared))
+        story = declared if declared.any() else ~declared
+        if sizes[story & ~gone].sum() < OWN_PART * sizes[story].sum():
+            gone &= ~story
+        texts = [text for text, left_out in zip(texts, gone) if not left_out]
+    return " ".join(texts)
 
-def _page_keys(parts: Sequence[dict]) -> np.ndarray:
-    return np.concatenate([np.zeros(0, dtype=np.int64), *(run_keys(part["text"], part["declared"]) for part in parts)])
 
+def _seeds(pages: pd.Series, hosts: pd.Series) -> pd.Series:
+    return pd.Series([np.unique(PageRuns(list(split_page(page or ""))).host_seeds(host)) for page, host in zip(pages, hosts)], dtype=object)
 
-def without_shared(text: str, shared: dict[int, bool]) -> str:
-    """A text without the words that shared runs cover.
 
-    ``shared`` has the places where those begin, and whether this text is the one that
-    keeps the run if it belongs to a passage as long as an article.
-    """
-    words = text.split()
-    covered, own = np.zeros(len(words) + 2, dtype=bool), np.zeros(len(words), dtype=bool)
-    for start, keeps in shared.items():
-        covered[start + 1:min(start + SHARED_WORDS, len(words)) + 1] = True
-        if keeps:
-            own[start:start + SHARED_WORDS] = True
-    edges = np.flatnonzero(covered[1:] != covered[:-1])
-    gone = covered[1:-1].copy()
-    for start, end in zip(edges[::2], edges[1::2]):
-        if end - start >= ARTICLE_WORDS:
-            gone[start:end] &= ~own[start:end]
-    return " ".join(word for word, left_out in zip(words, gone) if not left_out)
-
-
-def _parts(pages: pd.Series) -> pd.Series:
-    rows = []
-    for page in pages:
-        parts: list[dict] = []
-        for declared, block in split_page(page or ""):
-            if declared and parts and parts[-1]["declared"]:
-                parts[-1]["text"].append(block)
-            else:
-                parts.append({"declared": declared, "text": [block]})
-        rows.append([{"declared": part["declared"], "text": " ".join(part["text"])} for part in parts])
-    return pd.Series(rows, dtype=object)
+def _runs(pages: pd.Series, hosts: pd.Series) -> pd.DataFrame:
+    runs = [PageRuns(list(split_page(page or ""))) for page in pages]
+    return pd.DataFrame({"seeds": [page.host_seeds(host) for page, host in zip(runs, hosts)], "keys": [page.keys for page in runs]})
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for each row of ``pages``.
 
-    The text is what markup does not exclude, less the runs of words that many different
-    texts of the host share.  A null or empty page has an empty text.  Pages without a
-    host in their URL count as one host; pages of a host with equal text count as one.
+    The text is what markup does not exclude, less the blocks that many different pages
+    of the host share, a tenth of them at least for blocks within an article.  A null or empty page has an empty text.  Pages without a host in
+    their URL count as one host; equal pages of a host count as one.
     """
     host, _ = url_parts(F.col("url"))
-    parsed = store(pages.select(
-        "page_id", "url", F.xxhash64(host).alias("_host"), F.monotonically_increasing_id().alias("_row"),
-        vectorised(_parts, "array<struct<declared: boolean, text: string>>")("html").alias("_parts"))
-        .withColumn("_text", F.xxhash64("_host", "_parts")), "page-parts")
-    copied = parsed.groupBy("_text").agg(F.min("_row").alias("_first"), F.count("*").alias("_pages")).where("_pages > 1")
-    again = store(parsed.select("_text", "_row").join(copied, "_text").where("_row > _first").select("_row"), "repeated-pages")
-    texts = parsed.join(again, "_row", "left_anti")
-
-    keys = vectorised(lambda pages: pages.map(_page_keys), "array<long>")("_parts")
-    distinct_keys = vectorised(lambda pages: pages.map(lambda parts: np.unique(_page_keys(parts))), "array<long>")("_parts")
-    enough = texts.groupBy("_host").agg(F.greatest(F.lit(SHARED_TEXTS), F.ceil(F.count("*") * SHARED_PART)).alias("_enough"))
-    shared = store(texts.select("_host", "_text", F.explode(distinct_keys).alias("_key"))
-                   .groupBy("_host", "_key").agg(F.count("*").alias("_texts"), F.min("_text").alias("_keeper"))
-                   .where(F.col("_texts") >= SHARED_TEXTS).join(enough, "_host").where("_texts >= _enough")
-                   .select("_host", "_key", "_keeper"), "shared-runs")
-    covered = store(texts.select("_host", "_text", F.posexplode(keys).alias("_at", "_key")).join(shared, ["_host", "_key"])
-                    .groupBy("_text").agg(F.collect_list(F.struct("_at", (F.col("_text") == F.col("_keeper")).alias("_keeps")))
-                                          .alias("_covered")), "covered-words")
-
-    def keep(pages: pd.Series, covered: pd.Series) -> pd.Series:
-        texts = []
-        for parts, runs in zip(pages, covered):
-            kept = [part["text"] for part in parts]
-            if runs is not None:
-                places, first = {run["_at"]: run["_keeps"] for run in runs}, 0
-                for i, part in enumerate(parts):
-                    count = len(part["text"].split())
-                    starts = 0 if part["declared"] and count < SHARED_WORDS else max(1, count - SHARED_WORDS + 1)
-                    here = {at: places[first + at] for at in range(starts) if first + at in places}
-                    kept[i] = without_shared(part["text"], here) if here else part["text"]
-                    first += starts
-            texts.append(" ".join(filter(None, kept)))
-        return pd.Series(texts, dtype=object)
-
-    return (parsed.join(covered, "_text", "left").withColumn("text", vectorised(keep, "string")("_parts", "_covered"))
+    read = pages.select("page_id", "url", "html", F.xxhash64(host).alias("_host")).withColumn("_page", F.xxhash64("_host", "html"))
+    copied = store(read.groupBy("_page").agg(F.min("page_id").alias("_first"), F.count("*").alias("_rows")).where("_rows > 1"), "repeated-pages")
+    once = read.join(copied, "_page", "left").where("_rows IS NULL OR page_id <=> _first")
+
+    seeds = store(once.select(F.explode(vectorised(_seeds, "array<long>")("html", "_host")).alias("_seed"))
+                  .groupBy("_seed").count().where(F.col("count") >= SHARED_PAGES).select("_seed"), "shared-seeds")
+    runs = once.select("_host", "_page", vectorised(_runs, "struct<seeds: array<long>, keys: array<long>>")("html", "_host").alias("_runs"))
+    runs = runs.select("_host", "_page", F.posexplode(F.arrays_zip("_runs.seeds", "_runs.keys")).alias("_at", "_run"))
+    runs = runs.select("_host", "_page", "_at", F.col("_run.seeds").alias("_seed"), F.col("_run.keys").alias("_key"))
+    near = store(with_likely(runs, "_seed", seeds, "_likely").where("_likely").join(seeds, "_seed", "left_semi")
+                 .select("_host", "_page", "_at", "_key"), "likely-runs")
+    hosts = once.groupBy("_host").agg(F.count("*").alias("_all"))
+    shared = (near.select("_host", "_key", "_page").distinct().groupBy("_host", "_key").agg(F.count("*").alias("_pages"))
+              .where(F.col("_pages") >= SHARED_PAGES).join(hosts, "_host").where(F.col("_pages") >= F.col("_all") * SHARED_PART)
+              .select("_host", "_key", (F.col("_pages") >= F.col("_all") * SHARED_STORY_PART).alias("_common")))
+    covered = store(near.join(shared, ["_host", "_key"]).groupBy("_page").agg(
+        F.collect_set("_at").alias("_shared"), F.collect_set(F.when(F.col("_common"), F.col("_at"))).alias("_common")), "shared-runs")
+
+    text = vectorised(lambda *columns: pd.Series([own_text(*row) for row in zip(*columns)], dtype=object), "string")
+    return (read.join(covered, "_page", "left").withColumn("text", text("html", "_shared", "_common"))
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -261,10 +262,62 @@ def test_notices_go_and_repeated_articles_stay(spark):
     got = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert [got[i].replace(" ", "") for i in range(4)] == [text.replace(" ", "") for text in own]
     assert all(got[10 + i] == story for i in range(4))
-    assert sorted(got[20 + i].startswith(story) for i in range(3)) == [False, False, True]
+    assert all(got[20 + i] == f"{story} version{i}" for i in range(3))
     assert got[30] == "Kept"
 
 
+@pytest.mark.parametrize("body, text", [
+    ("<article><p class='share'>Share this<p>Rest of the story</article>", "Rest of the story"),
+    ("<article><p class='share'><b>Share this<p>Rest</article>", "Rest"),
+    ("<article><ul><li class='related'>More<li>One<li>Two</ul>Three</article>", "One Two Three"),
+    ("<article><ul><li class='related'><ul><li>More</ul>here</ul>Three</article>", "Three"),
+    ("<article><table><tr><td class=menu>Menu<td>Cell<tr><td>Next</table></article>", "Cell Next"),
+    ("<div><footer>Imprint</div><p>Text", "Text"), ("<div class='ad'></b>Buy</div>Text", "Text"),
+    ("<p>One<div class='ad'>Buy</p></div>Two", "One Two")])
+def test_left_out_elements_end_where_html_ends_them(body, text):
+    assert main_text.own_text(body, None, None) == text
+
+
+def test_shared_runs_equal_a_search_of_all_pages(spark):
+    """Blocks of made-up words, of which some stand on several pages, whole or within longer ones."""
+    rng = random.Random(4)
+    common = [made_up_text(rng, size) for size in (9, 10, 11, 25)]
+    rare = made_up_text(rng, 12)
+    pages = []
+    for _ in range(60):
+        blocks = [made_up_text(rng, rng.randint(1, 60)) for _ in range(4)]
+        for text in rng.sample(common, 2):
+            blocks.insert(rng.randint(0, 4), text if rng.random() < 0.7 else f"{made_up_text(rng, 2)} {text}")
+        pages.append((rng.random() < 0.5, blocks + [rare] * (len(pages) < 5)))
+
+    def runs(declared, block):
+        words = block.split()
+        if len(words) < 10:
+            return [] if declared else [tuple(words)]
+        return [tuple(words[i:i + 10]) for i in range(len(words) - 9)]
+
+    counts = Counter(run for declared, blocks in pages for run in {run for block in blocks for run in runs(declared, block)})
+
+    def expected(declared, blocks):
+        kept = []
+        for block in blocks:
+            covered, found = [False] * len(block.split()), runs(declared, block)
+            for i, run in enumerate(found):
+                if counts[run] >= (6 if declared else 3):
+                    covered[i:i + len(run)] = [True] * len(run)
+            if not all(covered):
+                kept.append(block)
+        whole = " ".join(blocks)
+        return " ".join(kept) if len(" ".join(kept).split()) >= len(whole.split()) / 4 else whole
+
+    html = lambda declared, blocks: "".join(f"<p>{block}</p>" for block in blocks) if not declared else \
+        "<article>" + "".join(f"<p>{block}</p>" for block in blocks) + "</article>"
+    rows = [(i, f"http://h/{i}", html(*page)) for i, page in enumerate(pages)]
+    got = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: expected(*page) for i, page in enumerate(pages)}
+    assert any(got[i] != " ".join(blocks) for i, (_, blocks) in enumerate(pages))
+
+
 # --- lines ---
 
 def test_the_filter_before_a_join_loses_no_match(spark):
