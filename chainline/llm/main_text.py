@@ -174,20 +174,23 @@ class PageRuns:
     """The runs of words of a page's blocks.
 
     A run has ``SHARED_WORDS`` words of one block.  A shorter block is one run, unless
-    markup declares it main text; then it has none.
+    markup declares it main text; then it has none.  ``places`` tell a run's block, and in the
+    three lowest bits whether it is declared so and whether the run is its last or first.
     """
 
     def __init__(self, blocks: Sequence[tuple[bool, str]]):
         split = [text.split() for _, text in blocks]
         sizes = np.array([len(words) for words in split], dtype=np.int64)
-        self.ends = np.cumsum(sizes)
-        self.firsts = self.ends - sizes
-        count = int(sizes.sum())
+        ends = np.cumsum(sizes)
+        firsts, count = ends - sizes, int(sizes.sum())
         whole = np.array([size < SHARED_WORDS and not declared for size, (declared, _) in zip(sizes, blocks)], dtype=bool)
-        room = np.repeat(self.ends, sizes) - np.arange(count)
+        room = np.repeat(ends, sizes) - np.arange(count)
         long = np.flatnonzero(room >= SHARED_WORDS)
-        self.starts = np.concatenate([long, self.firsts[whole]])
-        self.spans = np.concatenate([np.full(len(long), SHARED_WORDS), sizes[whole]])
+        declared = np.array([declared for declared, _ in blocks], dtype=bool)
+        number = np.repeat(np.arange(len(blocks)), sizes)[long]
+        first, last = long == firsts[number], room[long] == SHARED_WORDS
+        self.places = np.concatenate([number << 3 | declared[number].astype(np.int64) << 2 | last.astype(np.int64) << 1 | first,
+                                      np.flatnonzero(whole) << 3 | 3])
         hashes = pd.util.hash_array(np.array([word for words in split for word in words], dtype=object), categorize=False)
         mixed = np.append(hashes ^ hashes >> np.uint64(31), np.zeros(SHARED_WORDS, dtype=np.uint64))
         seeds, keys = np.zeros(count, dtype=np.uint64), np.zeros(count, dtype=np.uint64)
@@ -195,7 +198,7 @@ class PageRuns:
             if k == SEED_WORDS:
                 seeds = keys.copy()
             keys += mixed[k:count + k] * _FACTORS[k]
-        short = np.array([(mixed[first:first + size] * _FACTORS[:size]).sum() for first, size in zip(self.firsts[whole], sizes[whole])],
+        short = np.array([(mixed[first:first + size] * _FACTORS[:size]).sum() for first, size in zip(firsts[whole], sizes[whole])],
                          dtype=np.uint64)
         self.keys = np.concatenate([keys[long], short]).view(np.int64)
         smallest = seeds[long]
@@ -207,32 +210,22 @@ class PageRuns:
         """For each run its shorter run with the smallest hash, told apart by host; 48 bits, as chance matches do no harm."""
         return ((self.seeds ^ np.uint64(int(host) % 2**64)) * _FACTORS[0] >> np.uint64(16)).view(np.int64)
 
-    def shared_blocks(self, shared: Sequence[int]) -> np.ndarray:
-        """Which blocks lie wholly in the runs of these numbers."""
-        edges = np.zeros(int(self.ends[-1]) + 1, dtype=np.int64)
-        places = np.asarray(shared, dtype=np.int64)
-        np.add.at(edges, self.starts[places], 1)
-        np.add.at(edges, self.starts[places] + self.spans[places], -1)
-        bare = np.concatenate([[0], np.cumsum(np.cumsum(edges[:-1]) == 0)])
-        return bare[self.ends] == bare[self.firsts]
 
-
-def own_text(page: str | None, shared: Sequence[int] | None, common: Sequence[int] | None) -> str:
-    """The text of a page without the blocks that its shared runs cover; where markup declares main text, its common ones.
+def own_text(page: str | None, shared: Sequence[int] | None) -> str:
+    """The text of a page without the blocks of these numbers.
 
     If these are nearly all that markup declares main text, or all of a page where it declares none, they stay.
     """
     blocks = list(split_page(page or ""))
-    texts = [text for _, text in blocks]
-    if shared is not None and len(shared):
-        runs = PageRuns(blocks)
-        declared, sizes = np.array([declared for declared, _ in blocks]), runs.ends - runs.firsts
-        gone = np.where(declared, runs.shared_blocks(common), runs.shared_blocks(shared))
-        story = declared if declared.any() else ~declared
-        if sizes[story & ~gone].sum() < OWN_PART * sizes[story].sum():
-            gone &= ~story
-        texts = [text for text, left_out in zip(texts, gone) if not left_out]
-    return " ".join(texts)
+    if shared is None:
+        return " ".join(text for _, text in blocks)
+    sizes = np.array([len(text.split()) for _, text in blocks])
+    declared, gone = np.array([declared for declared, _ in blocks]), np.zeros(len(blocks), dtype=bool)
+    gone[np.asarray(shared)] = True
+    story = declared if declared.any() else ~declared
+    if sizes[story & ~gone].sum() < OWN_PART * sizes[story].sum():
+        gone &= ~story
+    return " ".join(text for (_, text), left_out in zip(blocks, gone) if not left_out)
 
 
 def _seeds(pages: pd.Series, hosts: pd.Series) -> pd.Series:
@@ -241,7 +234,8 @@ def _seeds(pages: pd.Series, hosts: pd.Series) -> pd.Series:
 
 def _runs(pages: pd.Series, hosts: pd.Series) -> pd.DataFrame:
     runs = [PageRuns(list(split_page(page or ""))) for page in pages]
-    return pd.DataFrame({"seeds": [page.host_seeds(host) for page, host in zip(runs, hosts)], "keys": [page.keys for page in runs]})
+    return pd.DataFrame({"seeds": [page.host_seeds(host) for page, host in zip(runs, hosts)], "keys": [page.keys for page in runs],
+                         "places": [page.places for page in runs]})
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -258,18 +252,24 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     seeds = store(once.select(F.explode(vectorised(_seeds, "array<long>")("html", "_host")).alias("_seed"))
                   .groupBy("_seed").count().where(F.col("count") >= SHARED_PAGES).select("_seed"), "shared-seeds")
-    runs = once.select("_host", "_page", vectorised(_runs, "struct<seeds: array<long>, keys: array<long>>")("html", "_host").alias("_runs"))
-    runs = runs.select("_host", "_page", F.posexplode(F.arrays_zip("_runs.seeds", "_runs.keys")).alias("_at", "_run"))
-    runs = runs.select("_host", "_page", "_at", F.col("_run.seeds").alias("_seed"), F.col("_run.keys").alias("_key"))
+    runs = once.select("_host", "_page", vectorised(_runs, "struct<seeds: array<long>, keys: array<long>, places: array<long>>")("html", "_host").alias("_runs"))
+    runs = runs.select("_host", "_page", F.posexplode(F.arrays_zip("_runs.seeds", "_runs.keys", "_runs.places")).alias("_at", "_run"))
+    runs = runs.select("_host", "_page", "_at", F.col("_run.seeds").alias("_seed"), F.col("_run.keys").alias("_key"),
+                       F.col("_run.places").alias("_in_block"))
     near = store(with_likely(runs, "_seed", seeds, "_likely").where("_likely").join(seeds, "_seed", "left_semi")
-                 .select("_host", "_page", "_at", "_key"), "likely-runs")
+                 .select("_host", "_page", "_at", "_key", "_in_block"), "likely-runs")
     hosts = once.groupBy("_host").agg(F.count("*").alias("_all"))
     shared = (near.select("_host", "_key", "_page").distinct().groupBy("_host", "_key").agg(F.count("*").alias("_pages"))
               .where(F.col("_pages") >= SHARED_PAGES).join(hosts, "_host").where(F.col("_pages") >= F.col("_all") * SHARED_PART)
               .select("_host", "_key", (F.col("_pages") >= F.col("_all") * SHARED_STORY_PART).alias("_common")))
-    covered = store(near.join(shared, ["_host", "_key"]).groupBy("_page").agg(
-        F.collect_set("_at").alias("_shared"), F.collect_set(F.when(F.col("_common"), F.col("_at"))).alias("_common")), "shared-runs")
-
-    text = vectorised(lambda *columns: pd.Series([own_text(*row) for row in zip(*columns)], dtype=object), "string")
-    return (read.join(covered, "_page", "left").withColumn("text", text("html", "_shared", "_common"))
+    in_story = F.col("_in_block").bitwiseAND(4) != 0
+    blocks = (near.join(shared, ["_host", "_key"]).where(~in_story | F.col("_common"))
+              .groupBy("_page", F.shiftright("_in_block", 3).cast("int").alias("_block"))
+              .agg(F.bit_or(F.col("_in_block").bitwiseAND(3)).alias("_edges"), F.sort_array(F.collect_set("_at")).alias("_runs")))
+    steps = F.zip_with("_runs", F.expr("slice(_runs, 2, size(_runs))"), lambda run, following: F.coalesce(following - run, F.lit(0)))
+    covered = store(blocks.where(F.col("_edges") == 3).where(F.forall(steps, lambda step: step <= SHARED_WORDS))
+                    .groupBy("_page").agg(F.collect_list("_block").alias("_shared")), "shared-blocks")
+
+    text = vectorised(lambda pages, shared: pd.Series([own_text(*row) for row in zip(pages, shared)], dtype=object), "string")
+    return (read.join(covered, "_page", "left").withColumn("text", text("html", "_shared"))
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))

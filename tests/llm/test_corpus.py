@@ -275,7 +275,7 @@ def test_notices_go_and_repeated_articles_stay(spark):
     ("<div><footer>Imprint</div><p>Text", "Text"), ("<div class='ad'></b>Buy</div>Text", "Text"),
     ("<p>One<div class='ad'>Buy</p></div>Two", "One Two")])
 def test_left_out_elements_end_where_html_ends_them(body, text):
-    assert main_text.own_text(body, None, None) == text
+    assert main_text.own_text(body, None) == text
 
 
 def test_shared_runs_equal_a_search_of_all_pages(spark):
