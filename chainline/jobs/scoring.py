@@ -14,14 +14,14 @@ from chainline.jobs.training import examples as run_examples, training_table
 from chainline.operators import ranking as rk
 from chainline.operators import tracking
 from chainline.operators.examples import train_val_split
-from chainline.operators.models import Forecaster, Ranker, fit_forecaster as fit_fc, fit_ranker as fit_rk
+from chainline.operators.models import Forecaster, Ranker, fit_forecaster as fit_fc, fit_forest, fit_ranker as fit_rk
 from chainline.operators.quotes import max_captured_at
 from chainline.plans import recommend as rec
 from chainline.plans import training as plan
-from chainline.plans.retrain import retrain_models as retrain_plan
+from chainline.plans.retrain import retrain_models as retrain_plan, walk_forward as walk_plan
 from chainline.session import work_dir
 from chainline.sources import tables
-from chainline.sources.published import load_models
+from chainline.sources.published import load_models, publish_models
 
 # A lookback long enough to cover any stored history (labels of old scores).
 ALL_HISTORY_HOURS = 24 * 366 * 50
@@ -145,20 +145,25 @@ def _predicted():
     return profit.isNotNull() & loss.isNotNull() & ~F.isnan(profit) & ~F.isnan(loss)
 
 
-def _fitted_ranker(spark: SparkSession, root: str, seed: int):
+def _fitted_ranker(spark: SparkSession, root: str, seed: int, models: str | None = None) -> Ranker:
+    """A ranker fitted on earlier cycles, published as a version together with the forecaster.
+
+    That is the one last published in the folder ``models``, or else fitted on the latest run's examples.
+    """
     rows = _labelled_scores(spark, root).where("source = 'score_history'").where(_predicted())
     ranker = fit_rk(rows, seed=seed)
-    path = f"{work_dir(spark, 'models')}/{_version('ranker')}/ranker"
-    ranker.save(path)
-    return Ranker.load(path)
+    forecaster = load_models(spark, models)[0] if models else fit_forest(run_examples(spark, root), seed)
+    folder, version = models or work_dir(spark, "models"), _version("ranker")
+    publish_models(spark, folder, version, forecaster, ranker)
+    return load_models(spark, folder, version)[1]
 
 
-def fit_ranker(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+def fit_ranker(spark: SparkSession, root: str, models: str | None = None, seed: int = 7) -> DataFrame:
     """Fit a ranker on earlier cycles' forecasts against realised gain; a score for every response.
 
     Responses without both predictions have no score.
     """
-    ranker = _fitted_ranker(spark, root, seed)
+    ranker = _fitted_ranker(spark, root, seed, models)
     scored = ranker.score(_served_scores(spark, root))
     return scored.select("source", "score_id", F.when(_predicted(), F.col("fitted_score")).alias("fitted_score"))
 
@@ -217,3 +222,11 @@ def retrain_models(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     labels = rows.select("quote_id", F.col("predicted_profit_percentage").alias("profit_pct"),
                          F.col("predicted_loss_percentage").alias("loss_pct"))
     return preds.join(labels, "quote_id")
+
+
+def walk_forward(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+    """Each labelling run's examples scored by the models published after the run before it."""
+    scored = walk_plan(training_table(spark, root), work_dir(spark, "models"), seed)
+    if scored is None:
+        return spark.createDataFrame([], "quote_id string, run_date date, version date, pred_profit double, pred_loss double, ranking_score double")
+    return scored
