@@ -52,7 +52,7 @@ _BYTES[[9, 10, 11, 12, 13, 32]] = 0  # white space
 _BASE = 0x9E3779B97F4A7C15
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
+def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of SplitMix64)."""
     values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
@@ -76,12 +76,12 @@ def shingle_set(text: str | None) -> np.ndarray:
     starts = np.flatnonzero(np.diff(at, prepend=-2) > 1)
     lengths = np.diff(np.append(starts, len(at)))
     place = np.arange(len(at)) - np.repeat(starts, lengths)
-    words = _mixed(np.add.reduceat(values[at] * _powers(int(lengths.max()))[place], starts))
+    words = mixed(np.add.reduceat(values[at] * _powers(int(lengths.max()))[place], starts))
     span = min(SHINGLE_WORDS, len(words))
     shingles = np.full(len(words) - span + 1, span, dtype=np.uint64)
     for k in range(span):
         shingles += words[k:len(words) - span + 1 + k] * _WORD_FACTORS[k]
-    return np.unique(_mixed(shingles))
+    return np.unique(mixed(shingles))
 
 
 def minima(shingles: np.ndarray, count: int = MINIMA) -> np.ndarray:
@@ -121,28 +121,27 @@ def _signatures(texts: pd.Series, bands: int, values: int) -> pd.DataFrame:
         least = minima(shingles)
         low = (least & np.uint32(15)).astype(np.uint8)
         keys = least[:bands * values].reshape(bands, values) * _BAND_FACTORS[:values]
-        keys = _mixed(keys.sum(axis=1, dtype=np.uint64) + np.arange(bands, dtype=np.uint64))
+        keys = mixed(keys.sum(axis=1, dtype=np.uint64) + np.arange(bands, dtype=np.uint64))
         identity = hashlib.blake2b(shingles.tobytes(), digest_size=8).digest()
         rows.append((len(shingles), int.from_bytes(identity, "little", signed=True), (low[::2] << 4 | low[1::2]).tobytes(),
                      keys.view(np.int64)))
     return pd.DataFrame(rows, columns=["n_shingles", "set_id", "bits", "bands"])
 
 
-def estimate(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Similarity by packed low bits (rows of 64-bit words), less the agreement due to chance."""
+def estimate(left: np.ndarray, right: np.ndarray, low_bits: int = LOW_BITS) -> np.ndarray:
+    """Similarity by packed low bits (rows of 64-bit words), one or four of each value, less the agreement due to chance."""
     differ = left ^ right
-    fine = differ.shape[1] * 64 == FINE_MINIMA * FINE_LOW_BITS
-    if not fine:  # four bits stand for one value
+    if low_bits > 1:  # four bits stand for one value
         differ |= differ >> np.uint64(2)
         differ |= differ >> np.uint64(1)
         differ &= np.uint64(0x1111111111111111)
     unequal = np.bitwise_count(differ).sum(axis=1, dtype=np.int64)
-    chance = 2.0**-(FINE_LOW_BITS if fine else LOW_BITS)
-    return (1 - unequal / (FINE_MINIMA if fine else MINIMA) - chance) / (1 - chance)
+    chance = 2.0**-low_bits
+    return (1 - unequal * low_bits / (64 * differ.shape[1]) - chance) / (1 - chance)
 
 
 def likely_links(bucket: np.ndarray, side: np.ndarray, bits: np.ndarray, part: np.ndarray,
-                 least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+                 least: float, low_bits: int = LOW_BITS) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pairs of rows of the same bucket and different parts whose estimate is ``least`` or more.
 
     Rows come sorted by bucket.  Where a bucket has rows of two sides, only pairs across count.
@@ -161,7 +160,7 @@ def likely_links(bucket: np.ndarray, side: np.ndarray, bits: np.ndarray, part: n
         right = left + step
         wanted = (part[left] != part[right]) & (~crossed[left] | (side[left] != side[right]))
         a, b = left[wanted], right[wanted]
-        similar = estimate(bits[a], bits[b])
+        similar = estimate(bits[a], bits[b], low_bits)
         near = similar >= least
         yield a[near], b[near], similar[near]
 
@@ -185,7 +184,7 @@ def _spanning(a: np.ndarray, b: np.ndarray, similar: np.ndarray) -> np.ndarray:
     return np.array(chosen, dtype=np.int64)
 
 
-def _compare(least: float, all_links: bool):
+def _compare(least: float, all_links: bool, low_bits: int):
     """Propose links among rows that arrive sorted by bucket; a bucket may span batches."""
     def whole_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -211,7 +210,7 @@ def _compare(least: float, all_links: bool):
             node = rows["set_id"].to_numpy()
             bits = np.frombuffer(b"".join(rows["bits"]), dtype=np.uint64).reshape(len(rows), -1)
             found = list(likely_links(rows["_new"].cumsum().to_numpy(), rows["side"].to_numpy(), bits,
-                                      rows["part"].to_numpy(), least))
+                                      rows["part"].to_numpy(), least, low_bits))
             if not found:
                 continue
             a, b, similar = map(np.concatenate, zip(*found))
@@ -228,7 +227,7 @@ def _compare(least: float, all_links: bool):
     return compare
 
 
-def proposed_links(sets: DataFrame, least: float, all_links: bool) -> DataFrame:
+def proposed_links(sets: DataFrame, least: float, all_links: bool, low_bits: int = LOW_BITS) -> DataFrame:
     """Pairs ``a < b`` of sets that share a band and look similar; sets of one ``part`` aren't paired."""
     find_package()
     members = sets.select("set_id", "part", F.explode("bands").alias("band"))
@@ -242,7 +241,7 @@ def proposed_links(sets: DataFrame, least: float, all_links: bool) -> DataFrame:
              .select("band", F.least("side", "_with").alias("low"), F.greatest("side", "_with").alias("high"),
                      "side", "set_id", "part", "bits", *more))
     return (cells.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
-            .mapInPandas(_compare(least, all_links), "a long, b long").distinct())
+            .mapInPandas(_compare(least, all_links, low_bits), "a long, b long").distinct())
 
 
 def confirmed_links(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
@@ -283,7 +282,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     apart = (sets.select("set_id", "bands").join(shingles.select("set_id", "bits"), "set_id")
              .join(joined, F.col("set_id") == F.col("node"), "left")
              .withColumn("part", F.coalesce("component", "set_id")))
-    left = store(proposed_links(apart, percent / 100 - FINE_MARGIN, all_links=True), "likely-links")
+    left = store(proposed_links(apart, percent / 100 - FINE_MARGIN, all_links=True, low_bits=FINE_LOW_BITS), "likely-links")
     second = confirmed_links(left, shingles, percent)
     joined = connected_components(first.unionByName(second))
 

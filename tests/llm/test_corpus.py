@@ -362,6 +362,33 @@ def test_all_lines_of_a_bucket_are_compared(spark):
     assert set(found) <= set(similar) and components(found) == components(similar)
 
 
+def test_lines_that_are_just_too_different_are_hardly_proposed(spark):
+    rng = random.Random(13)
+    template = made_up_text(rng, 60)
+    lines = []
+    for _ in range(60):  # each two copies share about half of their shingles
+        copy = list(template)
+        for at in rng.sample(range(len(copy)), len(copy) // 60):
+            copy[at] = rng.choice("+#*")
+        lines.append("".join(copy))
+    sets = [{line[i:i + 10] for i in range(len(line) - 9)} for line in lines]
+    parts = [len(a & b) / len(a | b) for i, a in enumerate(sets) for b in sets[:i]]
+    similar = sum(part >= 0.9 for part in parts)
+    assert sum(part >= 0.4 for part in parts) > 1000 and similar < 20
+    df = line_dedup.document_lines(documents(spark, [(i, line, "en", "a") for i, line in enumerate(lines)]))
+    signed = line_dedup.signed_lines(df).withColumn("bands", F.array(F.lit(1).cast("long")))
+    apart = signed.select(F.lit(1).cast("long").alias("band"), "line_id", "bits", F.col("line_id").alias("part"))
+    proposed = line_dedup.pairs_apart(apart, signed, df.select("line_id", "line"), 0.9)
+    assert similar <= proposed.count() < 100
+
+
+def test_signing_makes_no_row_for_each_shingle(spark):
+    lines = spark.createDataFrame([(1, "a made-up line of some length"), (2, "short"), (1, "a made-up line of some length")], "line_id long, line string")
+    signed = line_dedup.signed_lines(lines)
+    assert "Generate" not in signed._jdf.queryExecution().toString()
+    assert sorted((row.line_id, row.times) for row in signed.collect()) == [(1, 2), (2, 1)]
+
+
 def test_bands_find_similar_lines(spark):
     rng = random.Random(12)
     lines = []
