@@ -117,8 +117,12 @@ def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFr
     lines = document_lines(documents)
     signed = store(signed_lines(lines), "signed-lines")
     merged = connected_components(similar_lines(lines, signed, similarity)).withColumnRenamed("node", "line_id")
-    placed = store(lines.drop("line").join(merged, "line_id", "left")
-                   .select("doc_id", "document", "at", F.coalesce("component", "line_id").alias("component")), "line-places")
+    # lines that occur once and are like no other have no part in what follows
+    repeated = store(signed.where("times > 1").select("line_id", F.col("line_id").alias("component"))
+                     .unionByName(merged).unionByName(merged.select(F.col("component").alias("line_id"), "component"))
+                     .groupBy("line_id").agg(F.min("component").alias("component")), "repeated-lines")
+    likely = with_likely(lines.drop("line"), "line_id", repeated, "_likely").where("_likely")
+    placed = store(likely.join(repeated, "line_id").select("doc_id", "document", "at", "component"), "line-places")
     place = F.struct(F.col("doc_id"), F.col("document"), F.col("at"))
     firsts = (placed.groupBy("component").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
               .where("_first < _last").drop("_last"))
