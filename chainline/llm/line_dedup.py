@@ -24,7 +24,7 @@ from chainline.llm.words import WORD, document_key
 from chainline.llm.workers import vectorised
 
 #: Similar lines hardly ever agree in this many signature values fewer than expected.
-MARGIN = 5
+MARGIN = 6
 #: An estimate from the finer signature is hardly ever this much too low.
 FINE_MARGIN = 0.08
 

@@ -14,8 +14,8 @@ import pandas as pd
 from chainline.llm.near_dedup import LOW_BITS, minima, mixed
 
 SHINGLE_CHARS = 10
-#: Bands and the signature values in each: lines of similarity 0.8 share a band in 98.6 of 100 cases.
-BANDS, BAND_VALUES = 6, 3
+#: Bands and the signature values in each: lines of similarity 0.8 share a band in 99.3 of 100 cases.
+BANDS, BAND_VALUES = 7, 3
 #: Low bits of each value that the signature keeps.
 KEPT_BITS = 3
 #: Values of the finer signature that tells similar lines from those that are just too different.
