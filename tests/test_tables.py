@@ -27,6 +27,23 @@ def test_append_quotes_is_idempotent(spark, small_root):
     assert stored.where(F.col("row_date") != F.to_date("intervalTimestamp")).count() == 0
 
 
+def test_appended_quotes_are_shuffled_once(spark, small_root):
+    quotes = _read(spark, small_root, "option_quotes").withColumn("row_date", F.to_date("intervalTimestamp"))
+    laid_out = tables.distinct_laid_out(quotes.unionByName(quotes))
+    plan = laid_out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort ") == 1
+    assert sorted(row[0] for row in laid_out.select("quote_id").collect()) == sorted(
+        row[0] for row in quotes.select("quote_id").distinct().collect())
+
+
+def test_a_batch_with_some_new_quotes_adds_only_these(spark, small_root):
+    quotes = _read(spark, small_root, "option_quotes")
+    store = work_dir(spark, "test-append") + "/option_quotes"
+    tables.append_quotes(quotes.where("optionType = 'CALL'"), store)
+    stored = tables.append_quotes(quotes, store)
+    assert stored.count() == stored.select("quote_id").distinct().count() == quotes.select("quote_id").distinct().count()
+
+
 def test_retention_reports_removed_rows(spark, small_root):
     quotes = _read(spark, small_root, "option_quotes")
     as_of = max_captured_at(quotes)
