@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from chainline.operators.quotes import max_captured_at
+from chainline.operators.quotes import bucket_conflicts, max_captured_at
 from chainline.plans.retrain import backfill, labelling_run, weekday_runs
 from chainline.plans.training import label_runs
 from chainline.session import work_dir
@@ -139,3 +139,15 @@ def test_ledger_flag_is_the_same_broadcast_or_shuffled(spark, small_root):
         results.append(sorted(tuple(r) for r in flagged.select("quote_id", "_labeled").collect()))
     assert results[0] == results[1]
     assert any(flag for _, flag in results[0])
+
+
+def test_bucket_conflicts_group_only_quotes_that_share_a_bucket(spark):
+    at = lambda minute: dt.datetime(2025, 3, 3, 15, minute, tzinfo=dt.timezone.utc)
+    rows = [("a", at(0), at(0)), ("a", at(0), at(0)), ("b", at(5), at(4)), ("c", at(5), at(5)), ("d", at(5), at(6)), ("e", at(10), at(10))]
+    quotes = spark.createDataFrame(
+        [("NVDA", dt.date(2025, 3, 7), 100.0, "CALL", *row) for row in rows],
+        "underlyingSymbol string, expirationDate date, strikePrice double, optionType string, quote_id string, "
+        "intervalTimestamp timestamp, captured_at timestamp")
+    found = bucket_conflicts(quotes)
+    assert [(row["n"], row["first_capture"].minute, row["last_capture"].minute) for row in found.collect()] == [(3, 4, 6)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
