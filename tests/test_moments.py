@@ -10,6 +10,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from chainline.constants import STAT_FEATURES
+from chainline.jobs import moments as jobs
 from chainline.operators import moments as mops
 from chainline.schemas import MOMENTS
 
@@ -111,3 +112,8 @@ def test_later_quotes_never_change_earlier_vectors(spark):
     for qid, vec in a.items():
         assert vec == b[qid]
     assert len(STAT_FEATURES) + 1 == len(next(iter(b.values())))
+
+
+def test_vectors_and_statistics_leave_text_out_of_the_shuffle(spark, small_root):
+    for job in (jobs.normalize_features, jobs.point_in_time_stats, jobs.stats_epochs):
+        assert "overallDescription" not in job(spark, small_root)._jdf.queryExecution().executedPlan().toString()
