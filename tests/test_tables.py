@@ -82,6 +82,21 @@ def test_empty_run_writes_nothing(spark, small_root):
     assert not tables._exists(spark, table)
 
 
+def test_examples_are_stored_without_a_shuffle_of_their_windows(spark, monkeypatch):
+    """Made-up examples of two dates; the second append brings one new row to a date that is there, and one date."""
+    monkeypatch.setattr(tables, "laid_out", None)
+    store = work_dir(spark, "test-examples")
+    table, ledger = f"{store}/examples", f"{store}/ledger"
+    rows = lambda *days: spark.createDataFrame(
+        [(f"q{n}", [[float(n)]], dt.date(2026, 3, day)) for n, day in enumerate(days)],
+        "quote_id string, time_series_data array<array<double>>, run_date date")
+    written = lambda examples: {(row.run_date.day, row.examples) for row in tables.append_examples(examples, table, ledger).collect()}
+    assert written(rows(2, 2, 3)) == {(2, 2), (3, 1)}
+    assert written(rows(2, 2, 3, 3, 4)) == {(3, 1), (4, 1)}
+    assert sorted(spark.read.parquet(table).select("quote_id", "time_series_data", "run_date").collect()) == sorted(rows(2, 2, 3, 3, 4).collect())
+    assert sorted(row.quote_id for row in spark.read.parquet(ledger).collect()) == ["q0", "q1", "q2", "q3", "q4"]
+
+
 def test_one_pass_labelling_equals_sequential_runs(spark, small_root):
     quotes = _read(spark, small_root, "option_quotes")
     ledger = _read(spark, small_root, "labeled_anchors")
